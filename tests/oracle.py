@@ -32,7 +32,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+    if v is None:
         return (0, "")
     if isinstance(v, float):
         return (1, round(v, 6))
@@ -40,7 +40,7 @@ def _key(v):
 
 
 def _value(x):
-    if x is None or x is pd.NaT or (isinstance(x, float) and math.isnan(x)):
+    if x is None or x is pd.NaT or x is pd.NA or (isinstance(x, float) and math.isnan(x)):
         return None
     if isinstance(x, datetime.date) and not isinstance(x, datetime.datetime):
         return pd.Timestamp(x)
