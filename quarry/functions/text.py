@@ -35,19 +35,26 @@ def ngram_field_array(line: Column) -> Column:
             .otherwise(F.split(trimmed, " ", -1)))
 
 
-def ngram_array(fields: Column, n: int) -> Column:
-    """Array of the n-grams (n consecutive fields joined by one space) of ``fields``.
+def ngram_pattern(n: int) -> str:
+    """Regex with one zero-width match at every field start that has ``n - 1`` more
+    fields after it; group 1 captures those n fields joined by their single spaces.
+    Zero-width matches let consecutive n-grams overlap."""
+    return "(?<=^| )(?=([^ ]*" + "(?: [^ ]*)" * (n - 1) + "))"
 
-    Lines with fewer than ``n`` fields give null, which explodes to no rows.
+
+def line_ngram_array(line: Column, n: int) -> Column:
+    """Array of the n-grams (n consecutive fields joined by one space) of ``line``,
+    left to right; empty when the line has fewer than ``n`` fields, null for a null line.
+
+    For n >= 2 this is one ``regexp_extract_all``, which stays inside whole-stage
+    codegen, rather than a lambda over the field array.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     if n == 1:
-        return fields
-    return F.when(
-        F.size(fields) >= n,
-        F.transform(F.sequence(F.lit(0), F.size(fields) - n),
-                    lambda i: F.array_join(F.slice(fields, i + 1, n), " ")))
+        return ngram_field_array(line)
+    trimmed = F.rtrim(F.regexp_replace(line, r"\r\z", ""))
+    return F.regexp_extract_all(trimmed, F.lit(ngram_pattern(n)), 1)
 
 
 def utf16_length(word: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quarry.functions.text import ngram_array, ngram_field_array, utf16_length, word_array
+from quarry.functions.text import line_ngram_array, utf16_length, word_array
 
 
 def _keys(keys: Sequence[str]) -> list[Column]:
@@ -32,24 +32,16 @@ def positioned_tokens(df: DataFrame, col: str = "line",
     return df.select(*_keys(keys), F.posexplode(word_array(F.col(col))).alias("pos", "word"))
 
 
-def _fields(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
-    # The fields are a column of their own, so the n-gram lambda reads them instead
-    # of splitting the line again for every n-gram.
-    return df.select(*_keys(keys), ngram_field_array(F.col(col)).alias("_fields"))
-
-
 def ngrams(df: DataFrame, col: str = "line", n: int = 2,
            keys: Sequence[str] = ()) -> DataFrame:
     """One row per n-gram occurrence within a line: ``(*keys, ngram)``."""
-    grams = ngram_array(F.col("_fields"), n)
-    return _fields(df, col, keys).select(*_keys(keys), F.explode(grams).alias("ngram"))
+    return df.select(*_keys(keys), F.explode(line_ngram_array(F.col(col), n)).alias("ngram"))
 
 
 def positioned_ngrams(df: DataFrame, col: str = "line", n: int = 2,
                       keys: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per n-gram with the index of its first field: ``(*keys, pos, ngram)``."""
-    grams = ngram_array(F.col("_fields"), n)
-    return _fields(df, col, keys).select(*_keys(keys), F.posexplode(grams).alias("pos", "ngram"))
+    return df.select(*_keys(keys), F.posexplode(line_ngram_array(F.col(col), n)).alias("pos", "ngram"))
 
 
 def word_count(df: DataFrame, col: str = "line") -> DataFrame:
