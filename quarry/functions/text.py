@@ -23,7 +23,7 @@ WORD_SEPARATOR_RUN = r"[ \t\n\r\f]+"
 
 def word_array(line: Column) -> Column:
     """Array of the words of ``line``; null for a null line."""
-    return F.filter(F.split(line, WORD_SEPARATOR_RUN), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(line, WORD_SEPARATOR_RUN), "")
 
 
 def ngram_field_array(line: Column) -> Column:

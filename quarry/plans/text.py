@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import sketches
 from quarry.operators import text as ops
 from quarry.tables import read_table
 
@@ -72,6 +73,22 @@ def ngram_counts(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     return ops.ngram_counts(_lines(spark, folder).select("line"), n=n)
 
 
+
+def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct words."""
+    return sketches.approx_distinct_words(_lines(spark, folder).select("line"), rsd=rsd)
+
+
+def approx_top_k_words(spark: SparkSession, folder: str, k: int = 10, eps: float = 0.0005) -> DataFrame:
+    """About the k most frequent words, from merged per-partition heavy-hitter summaries."""
+    return sketches.approx_top_k_words(_lines(spark, folder).select("line"), k=k, eps=eps)
+
+
+def approx_word_frequency(spark: SparkSession, folder: str, eps: float = 0.0005,
+                          delta: float = 0.005) -> DataFrame:
+    """Count-min estimate of every word's count; never below the true count."""
+    return sketches.approx_word_frequency(_lines(spark, folder).select("line"), eps=eps, delta=delta)
+
 # Reference SQL (DuckDB dialect) over a view ``corpus_lines``: the same results stated
 # declaratively, used by the tests to check the DataFrame plans.
 _WORDS = r"""SELECT line_id, file_path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
