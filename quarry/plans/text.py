@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import sketches
 from quarry.operators import text as ops
+from quarry.streaming import word_counts as streams
 from quarry.tables import read_table
 
 
@@ -89,6 +90,14 @@ def approx_word_frequency(spark: SparkSession, folder: str, eps: float = 0.0005,
     """Count-min estimate of every word's count; never below the true count."""
     return sketches.approx_word_frequency(_lines(spark, folder).select("line"), eps=eps, delta=delta)
 
+
+def incremental_word_count(spark: SparkSession, folder: str, n_runs: int = 4,
+                           table_dir: str | None = None) -> DataFrame:
+    """The stored word-count table after ``n_runs`` scheduled runs over all arrivals
+    (kept in ``table_dir``, a fresh folder under the shared checkpoint folder by default)."""
+    lines = _lines(spark, folder).select("line", "arrived_at")
+    return streams.incremental_word_count(lines, n_runs=n_runs, table_dir=table_dir)
+
 # Reference SQL (DuckDB dialect) over a view ``corpus_lines``: the same results stated
 # declaratively, used by the tests to check the DataFrame plans.
 _WORDS = r"""SELECT line_id, file_path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
