@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.operators.iterate import materialise
+from quarry.operators.joins import side_by_side
 
 
 def clean_edges(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -100,13 +101,13 @@ def _ratio(num: str, den: str, scale: float = 1.0):
 
 def dead_end_ratio(edges: DataFrame) -> DataFrame:
     """Dead ends over nodes, a fraction; null without nodes."""
-    return (dead_end_count(edges).crossJoin(node_count(edges))
+    return (side_by_side(dead_end_count(edges), node_count(edges))
             .select(_ratio("n_dead_ends", "n_nodes").alias("ratio")))
 
 
 def average_degree(edges: DataFrame) -> DataFrame:
     """Twice the edge rows over the nodes; null without nodes."""
-    return (edge_count(edges).crossJoin(node_count(edges))
+    return (side_by_side(edge_count(edges), node_count(edges))
             .select(_ratio("n_edges", "n_nodes", 2.0).alias("avg_degree")))
 
 
@@ -323,8 +324,8 @@ def approx_node_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 def road_graph_stats(edges: DataFrame) -> DataFrame:
     """One row: nodes, edges, dead ends, dead-end ratio, average degree, directed triangles."""
-    counts = (node_count(edges).crossJoin(edge_count(edges)).crossJoin(dead_end_count(edges))
-              .crossJoin(directed_triangle_count(edges)))
+    counts = side_by_side(node_count(edges), edge_count(edges), dead_end_count(edges),
+                          directed_triangle_count(edges))
     return counts.select(
         "n_nodes", "n_edges", "n_dead_ends",
         _ratio("n_dead_ends", "n_nodes").alias("dead_end_ratio"),

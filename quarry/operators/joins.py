@@ -42,3 +42,18 @@ def band_join(values: DataFrame, bands: DataFrame, value: str, low: str, high: s
     bucketed_values = values.withColumn("_bucket", F.floor(F.col(value) / width).cast("bigint"))
     return (bucketed_values.join(bucketed_bands, "_bucket", "inner")
             .where(inside).drop("_bucket"))
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Columns of several one-row frames (global aggregates) as one row.
+
+    Each frame becomes one scalar subquery returning a struct, so every aggregate
+    runs once and no join is planned.
+    """
+    if not frames:
+        raise ValueError("at least one frame is needed")
+    packed = [df.select(F.struct(*df.columns).alias("s")).scalar().alias(f"_part{i}")
+              for i, df in enumerate(frames)]
+    row = frames[0].sparkSession.range(1).select(*packed)
+    return row.select(*[F.col(f"_part{i}").getField(c).alias(c)
+                        for i, df in enumerate(frames) for c in df.columns])

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.functions.text import line_ngram_array, utf16_length, word_array
+from quarry.operators.joins import side_by_side
 
 
 def _keys(keys: Sequence[str]) -> list[Column]:
@@ -126,8 +127,8 @@ def corpus_totals(df: DataFrame, col: str = "line", file_col: str = "file_path")
     """One row: ``n_lines, n_null_lines, n_words, n_distinct_words, n_files``.
 
     The line statistics and the distinct-word count are two separate aggregations
-    joined as one-row tables, so Spark does not expand rows for two distinct
-    aggregates in one pass.
+    put side by side as one-row results, so Spark does not expand rows for two
+    distinct aggregates in one pass.
     """
     line_stats = df.agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -137,7 +138,7 @@ def corpus_totals(df: DataFrame, col: str = "line", file_col: str = "file_path")
     )
     distinct_words = (tokens(df, col).distinct()
                       .agg(F.count(F.lit(1)).alias("n_distinct_words")))
-    return line_stats.crossJoin(distinct_words).select(
+    return side_by_side(line_stats, distinct_words).select(
         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce("n_null_lines", F.lit(0)).cast("bigint").alias("n_null_lines"),
         F.col("n_words").cast("bigint").alias("n_words"),
