@@ -11,7 +11,7 @@ latest update of every key (:func:`latest_rows`).  Progress (offsets and state)
 lives in the checkpoint folder, so a restarted job resumes where it stopped and
 counts every line once.
 
-No watermark is set by default, so a line is counted however late it arrives; the
+State lives in RocksDB by default (see :func:`_run`).  No watermark is set by default, so a line is counted however late it arrives; the
 price is that window state is never dropped.  Passing ``watermark`` bounds the
 state and drops lines later than it.
 
@@ -54,12 +54,31 @@ def _update_sink(output_dir: str):
     return write
 
 
-def _run(counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, name: str):
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, name: str,
+         state_store: str | None = ROCKSDB_STATE_STORE):
+    """Start the query with ``state_store`` as its state store provider.
+
+    The running counts of every word (and window) are state; RocksDB keeps it off
+    the JVM heap and spills to local disk, backed up to the checkpoint.  The
+    provider is recorded in the checkpoint at the first batch and a restarted
+    query keeps the recorded one; the session's own setting is restored here.
+    """
+    spark = counts.sparkSession
     writer = (counts.writeStream.queryName(name).outputMode("update")
               .foreachBatch(_update_sink(output_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    previous = spark.conf.get(STATE_STORE_KEY)
+    if state_store:
+        spark.conf.set(STATE_STORE_KEY, state_store)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_KEY, previous)
     if available_now:
         query.awaitTermination()
     return query
