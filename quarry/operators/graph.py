@@ -137,21 +137,50 @@ def _weighted(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
-def directed_triangle_count(edges: DataFrame) -> DataFrame:
-    """Closed three-walks divided by three (integer division), as one row.
+def _directed_link_weights(edges: DataFrame) -> DataFrame:
+    """``(u, v, f, b)`` for every link ``u < v``: edge rows ``u -> v`` and ``v -> u``,
+    in one aggregation."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+            .agg(F.count_if(F.col("src") < F.col("dst")).alias("f"),
+                 F.count_if(F.col("src") > F.col("dst")).alias("b")))
 
-    Repeated edges become weights, two-hop walks are summed per (start, end), and
-    the closing edge multiplies in: the same number as listing every walk.
+
+def directed_triangle_count(edges: DataFrame) -> DataFrame:
+    """Closed three-walks ``a -> b -> c -> a`` (``a != c``) divided by three (integer
+    division), as one row; repeated edge rows multiply.
+
+    Walks are counted without listing them.  A walk through three distinct nodes is
+    a directed 3-cycle of an undirected triangle, and each cycle is three walks; the
+    triangles are listed once each with the degree orientation of
+    :func:`list_triangles`, so no node expands more than about ``sqrt(2m)`` wedges
+    however many edges meet there.  The only other closed walks use a self-loop at
+    one end of a two-way link (``a -> a -> c -> a`` and ``a -> c -> c -> a``) and
+    come from one join of the two-way links with the loop weights.
     """
-    w = _weighted(edges)
-    first = w.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
-    second = w.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("w").alias("w2"))
-    walks = (first.join(second, "b").where(F.col("a") != F.col("c"))
-             .groupBy("a", "c").agg(F.sum(F.col("w1") * F.col("w2")).alias("n_walks")))
-    closing = w.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("w").alias("w3"))
-    total = walks.join(closing, ["c", "a"]).agg(
-        F.coalesce(F.sum(F.col("n_walks") * F.col("w3")), F.lit(0)).alias("walks"))
-    return total.select(F.expr("walks div 3").cast("bigint").alias("n_triangles"))
+    lw = _directed_link_weights(edges)
+    # Oriented links with a = edge rows s -> t and z = edge rows t -> s.
+    ow = _oriented(lw, weights=True)
+    o1 = ow.select("s", F.col("t").alias("t1"), F.col("a").alias("a1"), F.col("z").alias("z1"))
+    o2 = ow.select("s", F.col("t").alias("t2"), F.col("a").alias("a2"), F.col("z").alias("z2"))
+    closing = lw.select(F.col("u").alias("t1"), F.col("v").alias("t2"), "f", "b")
+    tri = o1.join(o2, "s").where(F.col("t1") < F.col("t2")).join(closing, ["t1", "t2"])
+    # The two directed cycles s -> t1 -> t2 -> s and s -> t2 -> t1 -> s, three walks each.
+    cycles = F.col("a1") * F.col("f") * F.col("z2") + F.col("a2") * F.col("b") * F.col("z1")
+    cycle_walks = tri.agg(F.coalesce(F.sum(cycles * 3), F.lit(0)).alias("walks"))
+
+    loops = (edges.where(F.col("src") == F.col("dst")).groupBy(F.col("src").alias("node"))
+             .agg(F.count(F.lit(1)).alias("loop")))
+    two_way = lw.where((F.col("f") > 0) & (F.col("b") > 0))
+    lu = loops.select(F.col("node").alias("u"), F.col("loop").alias("lu"))
+    lv = loops.select(F.col("node").alias("v"), F.col("loop").alias("lv"))
+    looped = (two_way.join(lu, "u", "left").join(lv, "v", "left")
+              .agg(F.coalesce(F.sum(F.col("f") * F.col("b") * 2
+                                    * (F.coalesce("lu", F.lit(0)) + F.coalesce("lv", F.lit(0)))),
+                              F.lit(0)).alias("walks")))
+    total = side_by_side(cycle_walks.select(F.col("walks").alias("cycle_walks")),
+                         looped.select(F.col("walks").alias("loop_walks")))
+    return total.select(F.expr("(cycle_walks + loop_walks) div 3").cast("bigint").alias("n_triangles"))
 
 
 def undirected_links(edges: DataFrame) -> DataFrame:
@@ -174,25 +203,42 @@ def undirected_degree(edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("n_neighbours", F.lit(0)).cast("bigint").alias("n_neighbours")))
 
 
-def _oriented(links: DataFrame) -> DataFrame:
-    """Each link pointed from its lower to its higher (degree, id) end: ``(s, t)``."""
-    deg = _both_ways(links).groupBy("x").agg(F.count(F.lit(1)).alias("d"))
+def _oriented(links: DataFrame, weights: bool = False) -> DataFrame:
+    """Each link pointed from its lower to its higher (degree, id) end: ``(s, t)``.
+
+    With ``weights`` the links carry ``f`` (rows ``u -> v``) and ``b`` (rows
+    ``v -> u``), returned as ``a`` (rows ``s -> t``) and ``z`` (rows ``t -> s``).
+    """
+    deg = _both_ways(links.select("u", "v")).groupBy("x").agg(F.count(F.lit(1)).alias("d"))
     du = deg.select(F.col("x").alias("u"), F.col("d").alias("du"))
     dv = deg.select(F.col("x").alias("v"), F.col("d").alias("dv"))
     ranked = links.join(du, "u").join(dv, "v")
     u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    return ranked.select(F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("s"),
-                         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("t"))
+    cols = [F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("s"),
+            F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("t")]
+    if weights:
+        cols += [F.when(u_first, F.col("f")).otherwise(F.col("b")).alias("a"),
+                 F.when(u_first, F.col("b")).otherwise(F.col("f")).alias("z")]
+    return ranked.select(*cols)
 
 
-def count_triangles(links: DataFrame) -> DataFrame:
-    """Triangles of an undirected simple graph given as ``(u, v)``, ``u < v``: one row."""
+def list_triangles(links: DataFrame) -> DataFrame:
+    """Every triangle of an undirected simple graph given as ``(u, v)``, ``u < v``,
+    once: ``(s, t1, t2)`` with ``s`` its lowest (degree, id) node and ``t1 < t2``.
+
+    Wedges are joined only along oriented links, which bounds the wedges at any
+    node by about ``sqrt(2m)`` squared over its out-links (Suri and Vassilvitskii).
+    """
     oriented = _oriented(links)
     o1 = oriented.select("s", F.col("t").alias("t1"))
     o2 = oriented.select("s", F.col("t").alias("t2"))
     wedges = o1.join(o2, "s").where(F.col("t1") < F.col("t2"))
-    closed = wedges.join(links, (F.col("t1") == F.col("u")) & (F.col("t2") == F.col("v")), "left_semi")
-    return closed.agg(F.count(F.lit(1)).alias("n_triangles"))
+    return wedges.join(links, (F.col("t1") == F.col("u")) & (F.col("t2") == F.col("v")), "left_semi")
+
+
+def count_triangles(links: DataFrame) -> DataFrame:
+    """Triangles of an undirected simple graph given as ``(u, v)``, ``u < v``: one row."""
+    return list_triangles(links).agg(F.count(F.lit(1)).alias("n_triangles"))
 
 
 def undirected_triangle_count(edges: DataFrame) -> DataFrame:

@@ -109,3 +109,20 @@ def test_clean_edges_drops_comments_and_incomplete_rows(spark):
     s = ops.edge_load_stats(raw).first()
     assert (s.n_comment_rows, s.n_incomplete_rows, s.n_edges) == (2, 1, 3)
     assert ops.node_count(ops.clean_edges(raw)).first()[0] == 4
+
+
+def test_directed_triangles_match_brute_force_with_loops_and_hub(spark):
+    # Made-up graph: a hub linked both ways to every other node, repeated rows,
+    # self-loops and a few directed cycles among the spokes.
+    nodes = [f"n{i}" for i in range(12)]
+    rows = [("hub", n) for n in nodes] + [(n, "hub") for n in nodes[::2]]
+    rows += [("n0", "n1"), ("n1", "n2"), ("n2", "n0"), ("n2", "n0"), ("n3", "n4"), ("n4", "n3")]
+    rows += [("hub", "hub"), ("n0", "n0"), ("n4", "n4"), ("n4", "n4")]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    weight = {}
+    for s, d in rows:
+        weight[(s, d)] = weight.get((s, d), 0) + 1
+    everyone = ["hub"] + nodes
+    walks = sum(weight.get((a, b), 0) * weight.get((b, c), 0) * weight.get((c, a), 0)
+                for a in everyone for b in everyone for c in everyone if a != c)
+    assert ops.directed_triangle_count(edges).first()["n_triangles"] == walks // 3
