@@ -297,6 +297,8 @@ def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         links = after
         if unchanged:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds; raise max_rounds")
     roots = (_both_ways(links).groupBy(F.col("x").alias("node"))
              .agg(F.min("y").alias("_m")))
     return (node_set(edges).join(roots, "node", "left")
@@ -359,6 +361,8 @@ def hops_to_target(edges: DataFrame, target: str = "20000000001", max_rounds: in
         frontier = materialise(step)
         reached = materialise(reached.unionByName(frontier)) if hops % 8 == 0 else \
             reached.unionByName(frontier)
+    if not frontier.isEmpty():
+        raise RuntimeError(f"search still growing after {max_rounds} rounds; raise max_rounds")
     return reached.select("node", F.col("hops").cast("int").alias("hops"))
 
 

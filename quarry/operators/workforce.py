@@ -238,6 +238,8 @@ def reports_count(emp: DataFrame, max_rounds: int = 1_000) -> DataFrame:
             break
         seen = materialise(seen.unionByName(step))
         frontier = step
+    else:
+        raise RuntimeError(f"reporting chains longer than {max_rounds} levels; raise max_rounds")
     direct = links.groupBy("a").agg(F.count(F.lit(1)).alias("n_direct"))
     total = seen.groupBy("a").agg(F.count(F.lit(1)).alias("n_total"))
     return (direct.join(total, "a", "left")
