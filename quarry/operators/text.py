@@ -123,6 +123,22 @@ def document_frequency(df: DataFrame, col: str = "line",
                                         F.sum("freq").cast("bigint").alias("freq"))
 
 
+def tf_idf_by_file(df: DataFrame, col: str = "line", file_col: str = "file_path") -> DataFrame:
+    """``(file_path, word, freq, n_files, tf_idf)``: each word's count in each file,
+    the files holding it, and ``freq * ln(files / n_files)`` over all files of ``df``.
+
+    The per-file counts meet the per-word file counts in a join on the word, which
+    adaptive execution splits when one word sits in most files; the number of
+    files is a scalar subquery, so nothing passes through the driver.
+    """
+    per_file = word_counts_by_file(df, col, file_col)
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    n_files = df.select(F.count_distinct(F.col(file_col)).cast("double").alias("n")).scalar()
+    return (per_file.join(spread, "word")
+            .select(file_col, "word", "freq", "n_files",
+                    (F.col("freq") * F.log(n_files / F.col("n_files"))).alias("tf_idf")))
+
+
 def corpus_totals(df: DataFrame, col: str = "line", file_col: str = "file_path") -> DataFrame:
     """One row: ``n_lines, n_null_lines, n_words, n_distinct_words, n_files``.
 

@@ -49,6 +49,11 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return ops.document_frequency(_lines(spark, folder).select("file_path", "line"))
 
 
+def tf_idf_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and word: count, files holding the word, and count x ln(files / files holding it)."""
+    return ops.tf_idf_by_file(_lines(spark, folder).select("file_path", "line"))
+
+
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the corpus load."""
     return ops.corpus_totals(_lines(spark, folder).select("file_path", "line"))
@@ -140,6 +145,12 @@ GROUP BY file_path, word"""
 DOCUMENT_FREQUENCY_SQL = f"""SELECT word, COUNT(DISTINCT file_path) AS n_files, COUNT(*) AS freq
 FROM ({_WORDS}) GROUP BY word"""
 
+TF_IDF_BY_FILE_SQL = f"""WITH pf AS ({WORD_COUNTS_BY_FILE_SQL}),
+spread AS (SELECT word, COUNT(*) AS n_files FROM pf GROUP BY word)
+SELECT pf.file_path, pf.word, pf.freq, spread.n_files,
+  pf.freq * ln((SELECT COUNT(DISTINCT file_path) FROM corpus_lines) / spread.n_files) AS tf_idf
+FROM pf JOIN spread USING (word)"""
+
 CORPUS_TOTALS_SQL = r"""SELECT
   (SELECT COUNT(*) FROM corpus_lines) AS n_lines,
   (SELECT COUNT(*) FROM corpus_lines WHERE line IS NULL) AS n_null_lines,

@@ -17,6 +17,7 @@ CASES = [
     (plans.top_k_bigrams, plans.TOP_K_BIGRAMS_SQL),
     (plans.word_counts_by_file, plans.WORD_COUNTS_BY_FILE_SQL),
     (plans.document_frequency, plans.DOCUMENT_FREQUENCY_SQL),
+    (plans.tf_idf_by_file, plans.TF_IDF_BY_FILE_SQL),
     (plans.corpus_totals, plans.CORPUS_TOTALS_SQL),
     (plans.late_lines_by_day, plans.LATE_LINES_BY_DAY_SQL),
 ]
@@ -31,3 +32,8 @@ def test_matches_reference_sql(spark, sf001, query, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, query, sql):
     odd = f"{data_dir}/odd"
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_tf_idf_on_odd_rows(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    assert_same(plans.tf_idf_by_file(spark, odd), odd, plans.TF_IDF_BY_FILE_SQL)
