@@ -126,6 +126,11 @@ def component_sizes(spark, folder):
     return ops.component_sizes(_edges(spark, folder))
 
 
+def component_stats(spark, folder):
+    """Nodes, edges, dead ends and triangles of every weakly connected component."""
+    return ops.component_stats(_edges(spark, folder))
+
+
 def hops_to_target(spark, folder, target: str = "20000000001"):
     return ops.hops_to_target(_edges(spark, folder), target)
 
@@ -211,6 +216,15 @@ COMPONENT_SIZES_SQL = f"""WITH c AS ({WEAK_COMPONENTS_SQL})
 SELECT c.component, COUNT(*) AS n_nodes,
        (SELECT COUNT(*) FROM ({_E}) e JOIN c c2 ON c2.node = e.src WHERE c2.component = c.component) AS n_edges
 FROM c GROUP BY c.component"""
+COMPONENT_STATS_SQL = f"""WITH c AS ({WEAK_COMPONENTS_SQL}), l AS ({_LINKS}),
+e AS (SELECT c.component, COUNT(*) AS n FROM ({_E}) x JOIN c ON c.node = x.src GROUP BY 1),
+d AS (SELECT c.component, COUNT(*) AS n FROM ({DEAD_ENDS_SQL}) x JOIN c ON c.node = x.node GROUP BY 1),
+t AS (SELECT c.component, COUNT(*) AS n FROM l a JOIN l b ON a.u = b.u AND a.v < b.v
+      JOIN l z ON z.u = a.v AND z.v = b.v JOIN c ON c.node = a.u GROUP BY 1),
+n AS (SELECT component, COUNT(*) AS n_nodes FROM c GROUP BY 1)
+SELECT n.component, n.n_nodes, coalesce(e.n, 0) AS n_edges, coalesce(d.n, 0) AS n_dead_ends,
+       CAST(coalesce(d.n, 0) AS DOUBLE) / n.n_nodes AS dead_end_ratio, coalesce(t.n, 0) AS n_triangles
+FROM n LEFT JOIN e USING (component) LEFT JOIN d USING (component) LEFT JOIN t USING (component)"""
 HOPS_TO_TARGET_SQL = f"""WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({_E}) WHERE src <> dst),
 bfs(node, hops) USING KEY (node) AS (
   SELECT node, 0 FROM ({_NODES}) WHERE node = '20000000001'

@@ -35,6 +35,7 @@ CASES = [
     (plans.top_in_degree_nodes, plans.TOP_IN_DEGREE_NODES_SQL),
     (plans.weak_components, plans.WEAK_COMPONENTS_SQL),
     (plans.component_sizes, plans.COMPONENT_SIZES_SQL),
+    (plans.component_stats, plans.COMPONENT_STATS_SQL),
     (plans.hops_to_target, plans.HOPS_TO_TARGET_SQL),
 ]
 
