@@ -214,17 +214,10 @@ def management_chain(emp: DataFrame, max_rounds: int = 64) -> DataFrame:
         (F.col("done") & F.col("unknown")).alias("top_unknown"))
 
 
-def reports_count(emp: DataFrame, max_rounds: int = 1_000) -> DataFrame:
-    """Per employee with direct reports: distinct direct and all (transitive) reports.
-
-    The (report, manager) pairs are extended one management level per round; pairs
-    already seen are dropped, so reporting loops end and nobody counts itself.
-    """
-    people = employees(emp.select("empno", "mgr"))
-    known = people.select(F.col("empno").alias("_known"))
-    links = (people.join(known, people["mgr"] == known["_known"], "left_semi")
-             .select(F.col("empno").alias("x"), F.col("mgr").alias("a")))
-    links = materialise(links)
+def _closure_counts(links: DataFrame, max_rounds: int) -> DataFrame:
+    """``(a, n_total)``: distinct employees below each manager, by extending
+    (report, manager) pairs one level per round and dropping pairs already seen, so
+    reporting loops end and nobody counts itself."""
     up = links.select(F.col("x").alias("_via"), F.col("a").alias("_next"))
     seen = materialise(links.where(F.col("x") != F.col("a")))
     frontier = seen
@@ -240,8 +233,56 @@ def reports_count(emp: DataFrame, max_rounds: int = 1_000) -> DataFrame:
         frontier = step
     else:
         raise RuntimeError(f"reporting chains longer than {max_rounds} levels; raise max_rounds")
+    return seen.groupBy("a").agg(F.count(F.lit(1)).alias("n_total"))
+
+
+def _tree_counts(links: DataFrame, max_rounds: int) -> DataFrame:
+    """``(a, n_total)``: employees below each manager of a forest (no loops).
+
+    Doubling over ancestors: with ``T_k(m)`` the reports within ``2^k`` levels below
+    ``m`` and ``A_k(y)`` the manager ``2^k`` levels above ``y``,
+    ``T_{k+1}(m) = T_k(m) + sum of T_k(y) over y with A_k(y) = m`` and
+    ``A_{k+1}(y) = A_k(A_k(y))``.  Each round is a few joins and one aggregation over
+    one row per employee, and the rounds grow with the logarithm of the deepest
+    chain; no (report, manager) pair list is built.
+    """
+    nodes = links.select(F.col("x").alias("y")).union(links.select(F.col("a").alias("y"))).distinct()
+    parent = links.select(F.col("x").alias("y"), F.col("a").alias("anc"))
+    direct = links.groupBy(F.col("a").alias("y")).agg(F.count(F.lit(1)).alias("t"))
+    state = materialise(nodes.join(parent, "y", "left").join(direct, "y", "left")
+                        .select("y", "anc", F.coalesce("t", F.lit(0)).alias("t")))
+    for _ in range(max_rounds):
+        if state.where(F.col("anc").isNotNull()).isEmpty():
+            break
+        add = (state.where(F.col("anc").isNotNull())
+               .groupBy(F.col("anc").alias("y")).agg(F.sum("t").alias("add")))
+        hop = state.select(F.col("y").alias("anc"), F.col("anc").alias("anc2"))
+        state = materialise(state.join(add, "y", "left").join(hop, "anc", "left")
+                            .select("y", F.col("anc2").alias("anc"),
+                                    (F.col("t") + F.coalesce("add", F.lit(0))).alias("t")))
+    else:
+        raise RuntimeError(f"reporting chains longer than 2^{max_rounds} levels")
+    return state.where(F.col("t") > 0).select(F.col("y").alias("a"), F.col("t").alias("n_total"))
+
+
+def reports_count(emp: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+    """Per employee with direct reports: distinct direct and all (transitive) reports.
+
+    Employees whose chain reaches a top (the forest part) are counted by doubling
+    over ancestors; everyone below such an employee is in the forest too.  The
+    employees caught in or hanging below a reporting loop are the rest, counted by
+    extending report pairs (usually a handful of rows).
+    """
+    people = employees(emp.select("empno", "mgr"))
+    known = people.select(F.col("empno").alias("_known"))
+    links = materialise(people.join(known, people["mgr"] == known["_known"], "left_semi")
+                        .select(F.col("empno").alias("x"), F.col("mgr").alias("a")))
+    chain = management_chain(emp)
+    looped = chain.where(F.col("depth").isNull()).select(F.col("empno").alias("x"))
+    in_loops = links.join(looped, "x", "left_semi")
+    in_forest = links.join(looped, "x", "left_anti")
+    total = _tree_counts(in_forest, 64).unionByName(_closure_counts(in_loops, max_rounds))
     direct = links.groupBy("a").agg(F.count(F.lit(1)).alias("n_direct"))
-    total = seen.groupBy("a").agg(F.count(F.lit(1)).alias("n_total"))
     return (direct.join(total, "a", "left")
             .select(F.col("a").alias("empno"), "n_direct",
                     F.coalesce("n_total", F.lit(0)).cast("bigint").alias("n_total")))

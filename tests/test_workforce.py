@@ -125,3 +125,14 @@ def test_management_chain_handles_loops_and_missing_managers(spark):
     counts = {r.empno: (r.n_direct, r.n_total) for r in ops.reports_count(emp).collect()}
     assert counts[1] == (1, 2) and counts[2] == (1, 1)
     assert counts[5] == (2, 2) and counts[6] == (1, 2)
+
+
+def test_reports_count_on_a_long_chain_and_a_loop(spark):
+    # Made-up staff: a chain of 300 managers, and a loop of three with a tail below it.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 301)]
+    rows += [(1001, 1003), (1002, 1001), (1003, 1002), (1004, 1003), (1005, 1004)]
+    emp = spark.createDataFrame(rows, "empno BIGINT, mgr BIGINT")
+    got = {r.empno: (r.n_direct, r.n_total) for r in ops.reports_count(emp).collect()}
+    assert got[1] == (1, 299) and got[150] == (1, 150) and got[299] == (1, 1)
+    assert got[1001] == (1, 4) and got[1003] == (2, 4) and got[1004] == (1, 1)
+    assert 300 not in got and 1005 not in got
