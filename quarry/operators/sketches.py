@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from quarry.operators.text import tokens
 
 
-def approx_distinct_words(df: DataFrame, col: str = "line", rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words(df: DataFrame, col: str = "line", rsd: float = 0.004) -> DataFrame:
     """One row ``n_distinct_words_est``: HyperLogLog++ estimate of the distinct words
     (relative standard deviation ``rsd``; 0 without words)."""
     return tokens(df, col).agg(

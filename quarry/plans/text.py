@@ -80,7 +80,7 @@ def ngram_counts(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
 
 
 
-def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words."""
     return sketches.approx_distinct_words(_lines(spark, folder).select("line"), rsd=rsd)
 
