@@ -75,3 +75,16 @@ def test_split_into_runs_does_not_change_result(spark, data_dir):
     one = _counts(text.incremental_word_count(spark, folder, n_runs=1))
     five = _counts(text.incremental_word_count(spark, folder, n_runs=5))
     assert one == five
+
+
+def test_incremental_rerun_after_a_crash_before_the_record(spark):
+    lines = _lines(spark, FIRST + SECOND)
+    table = scratch_path(spark, "incremental-crash")
+    first_cut = T0 + datetime.timedelta(minutes=30)
+    wc.run_incremental_word_count(spark, lines, table, first_cut)
+    # A made-up leftover of a crashed second run: its version folder exists with
+    # wrong counts, but its cutoff was never recorded.
+    spark.createDataFrame([("a", 99)], "word STRING, freq BIGINT").write.parquet(f"{table}/version=2")
+    assert _counts(wc.stored_word_counts(spark, table)) == {"a": 2, "b": 2, "c": 1}
+    final = wc.run_incremental_word_count(spark, lines, table, T0 + datetime.timedelta(days=3))
+    assert _counts(final) == _counts(ops.word_count(lines))
