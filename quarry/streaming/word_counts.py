@@ -11,9 +11,11 @@ latest update of every key (:func:`latest_rows`).  Progress (offsets and state)
 lives in the checkpoint folder, so a restarted job resumes where it stopped and
 counts every line once.
 
-State lives in RocksDB by default (see :func:`_run`).  No watermark is set by default, so a line is counted however late it arrives; the
-price is that window state is never dropped.  Passing ``watermark`` bounds the
-state and drops lines later than it.
+State lives in RocksDB by default (see :func:`_run`).  No watermark is set by
+default, so a line is counted however late it arrives; the price is that window
+state is never dropped.  Passing ``watermark`` bounds the state and drops lines
+later than it.  :func:`compact_updates` snapshots the current table so that reads
+skip the older update batches.
 
 The incremental job is a batch job run on a schedule: each run counts the lines
 that arrived after the previous run's cutoff and up to its own, adds those counts
@@ -84,12 +86,48 @@ def _run(counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now:
     return query
 
 
+def _latest_snapshot(spark: SparkSession, output_dir: str) -> int | None:
+    try:
+        row = spark.read.parquet(f"{output_dir}/snapshots").agg(F.max("upto").alias("m")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row["m"] is None else int(row["m"])
+
+
 def latest_rows(spark: SparkSession, output_dir: str, keys: Sequence[str], value: str = "freq") -> DataFrame:
-    """The current table of a streaming count: each key's value from its latest update."""
+    """The current table of a streaming count: each key's value from its latest update.
+
+    Reads the newest snapshot written by :func:`compact_updates`, if any, and only
+    the update batches after it (the ``batch_id`` folders before it are pruned), so
+    the cost follows the table and the recent batches, not the whole update history.
+    """
     updates = spark.read.parquet(f"{output_dir}/updates")
+    upto = _latest_snapshot(spark, output_dir)
+    if upto is not None:
+        snapshot = (spark.read.parquet(f"{output_dir}/snapshots").where(F.col("upto") == upto)
+                    .select(*keys, value, F.col("upto").cast("int").alias("batch_id")))
+        updates = snapshot.unionByName(
+            updates.where(F.col("batch_id") > upto).select(*keys, value, F.col("batch_id").cast("int")))
     return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").cast("bigint").alias(value))
 
 
+def compact_updates(spark: SparkSession, output_dir: str, keys: Sequence[str], value: str = "freq") -> int:
+    """Write the current table as a snapshot at the last batch and return that batch id.
+
+    Later reads start from the snapshot.  Run it now and then beside a long-running
+    stream; a snapshot covers only batches already written, so it never misses one.
+    """
+    updates = spark.read.parquet(f"{output_dir}/updates")
+    last = updates.agg(F.max("batch_id").alias("m")).first()["m"]
+    if last is None:
+        return -1
+    if _latest_snapshot(spark, output_dir) == int(last):
+        return int(last)
+    latest_rows(spark, output_dir, keys, value).write.mode("overwrite").parquet(
+        f"{output_dir}/snapshots/upto={int(last)}")
+    return int(last)
+
+
 def streaming_word_count(lines: DataFrame) -> DataFrame:
     """Running ``(word, freq)`` over a stream of lines."""
     return ops.word_count(lines.select("line"))

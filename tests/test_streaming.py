@@ -88,3 +88,16 @@ def test_incremental_rerun_after_a_crash_before_the_record(spark):
     assert _counts(wc.stored_word_counts(spark, table)) == {"a": 2, "b": 2, "c": 1}
     final = wc.run_incremental_word_count(spark, lines, table, T0 + datetime.timedelta(days=3))
     assert _counts(final) == _counts(ops.word_count(lines))
+
+
+def test_snapshots_keep_the_current_table(spark):
+    base = scratch_path(spark, "stream-snapshots")
+    _lines(spark, FIRST).coalesce(1).write.parquet(f"{base}/in/part-1")
+    wc.run_streaming_word_count(spark, f"{base}/in/*", f"{base}/out", max_files_per_trigger=1)
+    upto = wc.compact_updates(spark, f"{base}/out", ["word"])
+    assert wc.compact_updates(spark, f"{base}/out", ["word"]) == upto
+    _lines(spark, SECOND).coalesce(1).write.parquet(f"{base}/in/part-2")
+    got = wc.run_streaming_word_count(spark, f"{base}/in/*", f"{base}/out", max_files_per_trigger=1)
+    assert _counts(got) == _counts(ops.word_count(_lines(spark, FIRST + SECOND)))
+    wc.compact_updates(spark, f"{base}/out", ["word"])
+    assert _counts(wc.latest_rows(spark, f"{base}/out", ["word"])) == _counts(got)
