@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from quarry.llm.rows import map_rows
 
 UNKNOWN = "und"
-BUCKETS = 1 << 13
+BUCKETS = 1 << 12
 LETTER = regex.compile(r"\p{L}")
 NOT_WORD = re.compile(rb"[\x00-\x40\x5b-\x60\x7b-\x7f]+")
 BLOCK = 1 << 20
@@ -38,7 +38,7 @@ def ngram_vector(text: str) -> np.ndarray:
         for n in range(4):
             gram = gram[:len(part) - n] * np.uint32(257) + part[n:]
             mixed = (gram[:BLOCK] + np.uint32(n)) * np.uint32(2654435761)
-            counts += np.bincount(mixed >> np.uint32(19), minlength=BUCKETS)
+            counts += np.bincount(mixed >> np.uint32(20), minlength=BUCKETS)
     counts = np.sqrt(counts)
     return (counts / np.linalg.norm(counts)).astype(np.float32)
 
@@ -119,7 +119,7 @@ def fit(vectors: np.ndarray, labels: list[str], ridge: float = 0.05) -> Language
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-          texts_per_language: int = 500) -> LanguageModel:
+          texts_per_language: int = 250) -> LanguageModel:
     """Fit on about ``texts_per_language`` labelled texts of each language, whole texts each.
 
     That bound keeps training on the driver small at any corpus size.  Which texts are
@@ -135,7 +135,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label
     sample = labelled.where(draw < rates[F.col(label_col)])
     made = map_rows(sample, [text_col], "vector binary",
                     lambda: lambda text: (ngram_vector(text).tobytes(),), keep=[id_col, label_col])
-    rows = made.orderBy(id_col, label_col, "vector").collect()
+    rows = sorted(made.collect(), key=lambda r: (str(r[id_col]), r[label_col], r["vector"]))
     if not rows:
         return fit(np.zeros((0, BUCKETS), np.float32), [])
     return fit(np.vstack([np.frombuffer(r["vector"], np.float32) for r in rows]), [r[label_col] for r in rows])
