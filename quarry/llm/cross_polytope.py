@@ -109,7 +109,8 @@ def similar_pairs(vectors: DataFrame, group_col: str, id_col: str, unit_col: str
                                keep=[group_col, id_col]), "buckets")
     at_home = hashes.select(group_col, F.col(id_col).alias("x"), F.explode("own").alias("bucket"))
     visiting = hashes.select(group_col, F.col(id_col).alias("y"), F.explode("visited").alias("bucket"))
-    met = (at_home.join(visiting, [group_col, "bucket"]).where("x <> y")
+    # Exploded buckets are far larger than Spark's estimate; the hint keeps them from a broadcast.
+    met = (at_home.hint("merge").join(visiting, [group_col, "bucket"]).where("x <> y")
            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
     def check() -> Callable[[list[bytes], list[bytes]], tuple]:

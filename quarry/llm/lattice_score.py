@@ -16,11 +16,11 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from quarry.llm.memory import Remembered
 from quarry.llm.pieces import MARK, Vocabulary, read_vocabulary
 from quarry.llm.rows import map_rows, stored
 
@@ -28,6 +28,8 @@ END = "</s>"
 FLUSH_WORDS = 300_000
 FREQUENT_WORDS = 200_000
 LN10 = math.log(10)
+SHORT = 48
+TINY = 1e-250
 
 
 @dataclass(frozen=True)
@@ -36,50 +38,84 @@ class Lattice:
     weights: dict[str, float]
     longest: int
 
-    def arcs(self, word: str) -> list[list[tuple[int, float, tuple[str, ...]]]]:
+    @cached_property
+    def chances(self) -> dict[str, float]:
+        return {piece: math.exp(weight) for piece, weight in self.weights.items()}
+
+    def arcs(self, word: str, weights: dict[str, float]) -> list[list[tuple[int, float, tuple[str, ...]]]]:
         """For every end in ``word``, the pieces that end there: start, weight, pieces."""
-        weights, longest = self.weights, self.longest
+        longest = self.longest
         ends: list = [[]]
         for end in range(1, len(word) + 1):
-            found = []
-            for start in range(max(0, end - longest), end):
-                weight = weights.get(word[start:end])
-                if weight is not None:
-                    found.append((start, weight, (word[start:end],)))
+            found = [(start, weights[piece], (piece,)) for start in range(max(0, end - longest), end)
+                     if (piece := word[start:end]) in weights]
             if word[end - 1] not in weights:
                 spelt = tuple(f"<0x{b:02X}>" for b in word[end - 1].encode("utf-8", "replace"))
-                found.append((end - 1, sum(weights[b] for b in spelt), spelt))
+                both = (weights[b] for b in spelt)
+                found.append((end - 1, sum(both) if weights is self.weights else math.prod(both), spelt))
             ends.append(found)
         return ends
 
-    def forward(self, ends: list) -> list[float]:
-        """Log probability of every beginning of the word, summed over segmentations."""
+    def log_probability(self, word: str) -> float:
+        """Natural log of the probability of one word, its leading mark included.
+
+        Probabilities of ordinary words are added up as they are; where they would become
+        too small for a double, the recursion runs in log space.
+        """
+        word = MARK + word
+        if len(word) <= SHORT:
+            chances, longest = self.chances, self.longest
+            reach = [1.0]
+            for end in range(1, len(word) + 1):
+                total = 0.0
+                for start in range(max(0, end - longest), end):
+                    piece = word[start:end]
+                    if piece in chances:
+                        total += reach[start] * chances[piece]
+                if word[end - 1] not in chances:
+                    total += reach[-1] * math.prod(chances[f"<0x{b:02X}>"] for b in word[end - 1].encode("utf-8", "replace"))
+                reach.append(total)
+            if reach[-1] > TINY:
+                return math.log(reach[-1])
+        return self._log_reach(self.arcs(word, self.weights))[-1]
+
+    def _log_reach(self, ends: list) -> list[float]:
+        """Log probability of every beginning of a word, summed over segmentations."""
         reach = [0.0]
-        exp, log = math.exp, math.log
         for found in ends[1:]:
             terms = [reach[start] + weight for start, weight, _ in found]
             top = max(terms)
-            reach.append(top if len(terms) == 1 else top + log(sum([exp(t - top) for t in terms])))
+            reach.append(top + math.log(sum([math.exp(t - top) for t in terms])))
         return reach
 
-    def log_probability(self, word: str) -> float:
-        """Natural log of the probability of one word, its leading mark included."""
-        return self.forward(self.arcs(MARK + word))[-1]
-
     def expected_pieces(self, word: str) -> dict[str, float]:
         """How often each piece is expected in ``word``, over all its segmentations."""
-        ends = self.arcs(MARK + word)
-        reach = self.forward(ends)
-        rest = [-math.inf] * (len(ends) - 1) + [0.0]
+        word = MARK + word
         found: dict[str, float] = defaultdict(float)
+        if len(word) <= SHORT:
+            ends = self.arcs(word, self.chances)
+            reach = [1.0]
+            for arcs in ends[1:]:
+                reach.append(sum([reach[start] * chance for start, chance, _ in arcs]))
+            if reach[-1] > TINY:
+                rest = [0.0] * (len(ends) - 1) + [1 / reach[-1]]
+                for end in range(len(ends) - 1, 0, -1):
+                    after = rest[end]
+                    for start, chance, pieces in ends[end]:
+                        rest[start] += chance * after
+                        for piece in pieces:
+                            found[piece] += reach[start] * chance * after
+                return found
+        ends = self.arcs(word, self.weights)
+        reach = self._log_reach(ends)
+        rest = [-math.inf] * (len(ends) - 1) + [0.0]
         for end in range(len(ends) - 1, 0, -1):
             for start, weight, pieces in ends[end]:
                 after = weight + rest[end]
                 low, high = sorted((rest[start], after))
                 rest[start] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
-                share = math.exp(reach[start] + after - reach[-1])
                 for piece in pieces:
-                    found[piece] += share
+                    found[piece] += math.exp(reach[start] + after - reach[-1])
         return found
 
 
@@ -108,30 +144,36 @@ def _normalised(shares: dict[str, float], longest: int) -> Lattice:
     return Lattice({p: math.log(s) - total for p, s in shares.items()}, longest)
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(word binary, n)``: occurrences of every lower-cased (A-Z) word.
+def count_words(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
+    """``(word binary, n, uses)``: occurrences of every lower-cased (A-Z) word, in the rows
+    where ``training`` is true and in all.
 
     Each task counts what it reads and hands its counts on when they grow large, so a
     frequent word is shuffled a few times per task, not once per occurrence.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def flushed() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                               names=["word", "n"])
+        learned: Counter = Counter()
+        others: Counter = Counter()
+
+        def flushed(counts: Counter, of: int) -> pa.RecordBatch:
+            uses = pa.array(counts.values(), pa.int64())
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(counts.keys(), pa.binary()), uses if of else pa.array([0] * len(uses), pa.int64()), uses],
+                names=["word", "n", "uses"])
             counts.clear()
             return batch
         for batch in batches:
-            for value in batch.column(0):
+            for value, train in zip(batch.column(0), batch.column(1).to_pylist()):
+                counts = learned if train else others
                 counts.update((value.as_py() or "").encode("utf-8", "replace").lower().split())
                 if len(counts) >= FLUSH_WORDS:
-                    yield flushed()
-        if counts:
-            yield flushed()
+                    yield flushed(counts, train)
+        yield flushed(learned, True)
+        yield flushed(others, False)
 
-    return (docs.select(text_col).mapInArrow(run, "word binary, n bigint")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (docs.select(text_col, F.coalesce(training, F.lit(False)).alias("_train"))
+            .mapInArrow(run, "word binary, n bigint, uses bigint")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
 def learn_weights(words: DataFrame, n_texts: int, first: Lattice, smooth: float = 0.1) -> Lattice:
@@ -157,20 +199,20 @@ def learn_weights(words: DataFrame, n_texts: int, first: Lattice, smooth: float
     return _normalised({**shares, END: n_texts + smooth}, first.longest)
 
 
-def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> dict[bytes, int]:
-    """The counts of the most frequent words, at most ``most`` of them.
+def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:
+    """The rows of the most used words, at most ``most`` of them.
 
-    Counts are summed up in steps of a twelfth of a factor of two to find how frequent a word
+    Uses are summed up in steps of a twelfth of a factor of two to find how frequent a word
     must be, so nothing is sorted.
     """
-    step = F.floor(12 * F.log2("n")).cast("int")
+    step = F.floor(12 * F.log2("uses")).cast("int")
     left, least = most, None
     for r in words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
         left -= r["words"]
         if left < 0:
             break
         least = r["step"]
-    return {} if least is None else {bytes(r["word"]): r["n"] for r in words.where(step >= least).collect()}
+    return words.where(F.lit(False) if least is None else step >= least)
 
 
 def score_texts(docs: DataFrame, model_path: str, training: Column, id_col: str = "doc_id",
@@ -183,45 +225,48 @@ def score_texts(docs: DataFrame, model_path: str, training: Column, id_col: str
     add-one smoothing; ``score`` is the subword model's log10 probability of the text.  Null
     texts count as empty.  Ids must be unique and not null.
 
-    Scores of frequent words are looked up in each task.  Only the others are joined with
-    the counts, so the shuffle carries the rare words.
+    Every distinct word is scored once.  Frequent words are then looked up within each task;
+    only the others are joined with their scores, so the shuffle carries the rare words.
     """
     spark = docs.sparkSession
-    learned = docs.where(training)
-    words = stored(count_words(learned, text_col), "words")
-    n_texts = learned.count()
-    row = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    words = stored(count_words(docs, training, text_col), "words")
+    n_texts = docs.where(training).count()
+    row = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     train_tokens, distinct = row["n"] + n_texts, row["v"] + (n_texts > 0)
-    lattice = learn_weights(words, n_texts, vocabulary_lattice(read_vocabulary(model_path)))
-    shared = spark.sparkContext.broadcast((lattice, frequent_words(words)))
+    lattice = learn_weights(words.where("n > 0"), n_texts, vocabulary_lattice(read_vocabulary(model_path)))
+    model = spark.sparkContext.broadcast(lattice)
     total = math.log10(train_tokens + distinct + 1)
 
-    def setup() -> Callable[[str | None], tuple]:
-        lattice, frequent = shared.value
+    def word_scores() -> Callable[[bytes], tuple]:
+        return lambda word: (model.value.log_probability(word.decode("utf-8", "replace")) / LN10,)
 
-        def look_up(word: bytes) -> tuple[float, float | None]:
-            n = frequent.get(word)
-            return lattice.log_probability(word.decode("utf-8", "replace")), None if n is None else math.log10(n + 1)
-        known = Remembered(look_up)
-        end = (lattice.weights[END], math.log10(n_texts + 1))
+    scores = stored(map_rows(words, ["word"], "part double", word_scores, keep=["word", "n", "uses"])
+                    .withColumn("base", F.log10(F.col("n") + 1) - total), "word-scores")
+    frequent = spark.sparkContext.broadcast(
+        {bytes(r["word"]): (r["part"], r["base"], r["n"] > 0) for r in frequent_words(scores).collect()})
+    end = (lattice.weights[END] / LN10, math.log10(n_texts + 1) - total, n_texts > 0)
+
+    def setup() -> Callable[[str | None], tuple]:
+        known = frequent.value
 
         def score(text: str | None) -> tuple:
             words = (text or "").encode("utf-8", "replace").lower().split()
-            found = [known[word] for word in words]
-            rare = Counter([word for word, (_, base) in zip(words, found) if base is None])
-            bases = [base for _, base in found if base is not None]
-            return (len(words) + 1, len(bases) + (n_texts > 0), math.fsum(bases) + end[1],
-                    (math.fsum([p for p, _ in found]) + end[0]) / LN10,
+            found = [known.get(word) for word in words]
+            rare = Counter([word for word, values in zip(words, found) if values is None])
+            parts, bases, seen = zip(end, *[values for values in found if values])
+            return (len(words) + 1, sum(seen), math.fsum(bases), math.fsum(parts),
                     [{"word": word, "times": times} for word, times in rare.items()])
         return score
 
     scored = stored(map_rows(docs, [text_col],
-                             "n_tokens bigint, sure bigint, base double, score double, "
+                             "n_tokens bigint, seen bigint, bases double, parts double, "
                              "rare array<struct<word: binary, times: bigint>>", setup, keep=[id_col]), "scored")
-    rare = scored.select(id_col, F.explode("rare").alias("r")).select(id_col, "r.word", "r.times")
-    looked_up = (rare.join(words, "word").groupBy(id_col)
-                 .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain")))
+    times = F.col("times")
+    looked_up = (scored.select(id_col, F.explode("rare").alias("r")).select(id_col, "r.word", "r.times")
+                 .join(scores, "word").groupBy(id_col)
+                 .agg(F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more"),
+                      F.sum(times * F.col("base")).alias("more_base"), F.sum(times * F.col("part")).alias("more_part")))
+    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rare").join(looked_up, id_col, "left").select(
-        id_col, "n_tokens", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"), "score")
+        id_col, "n_tokens", plus("seen", "more").alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+        plus("bases", "more_base").alias("base_score"), plus("parts", "more_part").alias("score"))

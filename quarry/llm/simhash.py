@@ -80,17 +80,28 @@ def close_pairs(prints: DataFrame, max_bits: int = 4, blocks: int = 2) -> DataFr
     low = (1 << width) - 1
 
     def variants(name: str) -> DataFrame:
-        keys = [F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", i * width)
-                         .bitwiseAND(F.lit(low if width < 64 else -1)).alias("part")) for i in range(blocks)]
-        masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in ball])
+        parts = F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", i * width)
+                          .bitwiseAND(F.lit(low if width < 64 else -1)).alias("part")) for i in range(blocks)])
+        masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("bigint") for m in ball])
         return (prints.select("fingerprint").distinct()
-                .select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
-                .select(name, "key", F.explode(masks).alias("mask"))
-                .select(name, F.col("key.block").alias("block"),
-                        F.col("key.part").bitwiseXOR(F.col("mask")).alias("variant")))
-
-    met = variants("a").join(variants("b"), ["block", "variant"])
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+                .select(F.col("fingerprint").alias(name), F.explode(parts).alias("_p"))
+                .select(name, "_p.*", F.explode(masks).alias("mask"))
+                .select(name, "block", F.col("part").alias(f"part_{name}"),
+                        F.col("part").bitwiseXOR(F.col("mask")).alias("variant")))
+
+    # Two parts share several variants; the pair is taken at one of them only, which is the
+    # first part with the lower half of the differing bits flipped.
+    differing = F.col("part_a").bitwiseXOR(F.col("part_b"))
+    middle, left = F.col("part_a"), differing
+    for flips in range(1, radius // 2 + 1):
+        lowest = left.bitwiseAND(-left)
+        middle = F.when(F.bit_count(differing) >= 2 * flips, middle.bitwiseXOR(lowest)).otherwise(middle)
+        left = left.bitwiseXOR(lowest)
+    near = ((F.col("a") < F.col("b")) & (F.col("variant") == middle)
+            & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    # Spark sizes the exploded variants by the fingerprints they come from; left to itself, it
+    # would broadcast them.
+    met = variants("a").join(variants("b").hint("merge"), ["block", "variant"])
     return met.where(near).select("a", "b").distinct()
 
 
