@@ -132,7 +132,7 @@ def main_text(html: str | None) -> str:
         return ""
     article = [n for n in nodes if any(step.split(".")[0] in ("article", "main") for step in n.path)]
     nodes = article or nodes
-    home = tuple(commonprefix(sorted(content_paths(nodes))))
+    home = tuple(commonprefix(sorted(path[:-1] for path in content_paths(nodes))))
     prose = {n.path for n in nodes if not n.link and n.path[:len(home)] == home}
     kept = []
     last = -1
