@@ -73,9 +73,9 @@ def node_set(edges: DataFrame) -> DataFrame:
 
 def dead_ends(edges: DataFrame) -> DataFrame:
     """Nodes that are some edge's ``dst`` and no edge's ``src``: ``(node)``."""
-    entered = edges.select(F.col("dst").alias("node")).distinct()
-    left = edges.select(F.col("src").alias("node"))
-    return entered.join(left, "node", "left_anti")
+    ends = (edges.select(F.col("dst").alias("node"), F.lit(False).alias("left"))
+            .union(edges.select(F.col("src").alias("node"), F.lit(True).alias("left"))))
+    return ends.groupBy("node").agg(F.bool_or("left").alias("left")).where(~F.col("left")).select("node")
 
 
 def _count(df: DataFrame, name: str) -> DataFrame:
@@ -393,10 +393,10 @@ def hops_to_target(edges: DataFrame, target: str = "20000000001", max_rounds: in
     return reached.select("node", F.col("hops").cast("int").alias("hops"))
 
 
-def approx_node_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct node count, in bounded memory per task."""
+def approx_node_count(edges: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the distinct node count, in bounded memory per task."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    return ends.agg(F.approx_count_distinct("node", rsd).cast("bigint").alias("n_nodes_est"))
+    return ends.agg(F.hll_sketch_estimate(F.hll_sketch_agg("node", F.lit(lg_k))).cast("bigint").alias("n_nodes_est"))
 
 
 def road_graph_stats(edges: DataFrame) -> DataFrame:

@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, functions as F
 from quarry.operators.text import tokens
 
 
-def approx_distinct_words(df: DataFrame, col: str = "line", rsd: float = 0.004) -> DataFrame:
-    """One row ``n_distinct_words_est``: HyperLogLog++ estimate of the distinct words
-    (relative standard deviation ``rsd``; 0 without words)."""
+def approx_distinct_words(df: DataFrame, col: str = "line", lg_k: int = 16) -> DataFrame:
+    """One row ``n_distinct_words_est``: estimate of the distinct words from a HyperLogLog
+    sketch with ``2 ** lg_k`` registers; 0 without words."""
     return tokens(df, col).agg(
-        F.coalesce(F.approx_count_distinct("word", rsd=rsd), F.lit(0)).cast("bigint")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", F.lit(lg_k))), F.lit(0)).cast("bigint")
         .alias("n_distinct_words_est"))
 
 
@@ -86,10 +86,10 @@ def _misra_gries(capacity: int):
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries decrement: subtract the (capacity + 1)-th largest count from every
-    count and keep the positive ones (at most ``capacity``)."""
+    count, down to 0 at least, and keep ``capacity`` words.  Words left with 0 stay while
+    there is room, so a flat corpus still yields as many words as are asked for."""
     cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    return (counts - cut).clip(lower=0).nlargest(capacity)
 
 
 def heavy_hitters(words: DataFrame, capacity: int) -> DataFrame:

@@ -99,7 +99,7 @@ def paid_any_dept_max(emp: DataFrame) -> DataFrame:
 
 def middle_managers(emp: DataFrame) -> DataFrame:
     """Distinct ``(empno, mgr)`` of employees with a manager and at least one report."""
-    reports = emp.where(F.col("mgr").isNotNull()).select(F.col("mgr").alias("_boss"))
+    reports = emp.where(F.col("mgr").isNotNull()).select(F.col("mgr").alias("_boss")).distinct()
     staff = employees(emp.select("empno", "mgr")).where(F.col("mgr").isNotNull())
     return staff.join(reports, staff["empno"] == reports["_boss"], "left_semi")
 

@@ -80,9 +80,9 @@ def ngram_counts(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
 
 
 
-def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, folder: str, lg_k: int = 16) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words."""
-    return sketches.approx_distinct_words(_lines(spark, folder).select("line"), rsd=rsd)
+    return sketches.approx_distinct_words(_lines(spark, folder).select("line"), lg_k=lg_k)
 
 
 def approx_top_k_words(spark: SparkSession, folder: str, k: int = 10, eps: float = 0.0005) -> DataFrame:

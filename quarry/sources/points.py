@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 POINT_COORDS = ("x", "y")
 
@@ -24,8 +24,8 @@ def _finite(c: Column) -> Column:
 def parse_point_lines(raw: DataFrame, line: str = "line") -> DataFrame:
     """Add ``valid``, ``x`` and ``y`` to every row (``x``/``y`` null unless valid)."""
     fields = F.split(F.col(line), "\t", -1)
-    first, second = F.trim(fields.getItem(0)), F.trim(fields.getItem(1))
-    x, y = first.cast("double"), second.cast("double")
+    first, second = F.trim(F.get(fields, F.lit(0))), F.trim(F.get(fields, F.lit(1)))
+    x, y = first.try_cast("double"), second.try_cast("double")
     shape_ok = (F.col(line).isNotNull() & (F.size(fields) == 2)
                 & first.rlike(DECIMAL_PATTERN) & second.rlike(DECIMAL_PATTERN))
     valid = F.coalesce(shape_ok & _finite(x) & _finite(y), F.lit(False))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 def scan_text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Every file under ``path`` (recursively) as lines: ``(line)`` or ``(file_path, line)``.
 
-    Lines split at LF, CR and CRLF, which are not part of the line.
+    Lines split at LF only; a carriage return stays in its line, where the tokenisers
+    treat it as white space or drop it from the end.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
+    df = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     if with_file:
         return df.select(F.input_file_name().alias("file_path"), F.col("value").alias("line"))
     return df.select(F.col("value").alias("line"))

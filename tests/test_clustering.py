@@ -152,3 +152,9 @@ def test_job_on_a_point_file(spark, tmp_path):
     assert spark.read.parquet(f"{base}/out/bad_lines").count() == 2
     centres = sorted((round(r["x"]), round(r["y"])) for r in got)
     assert centres == [(0, 0), (0, 10), (10, 0)]
+
+
+def test_line_end_characters_make_a_point_invalid(spark):
+    from quarry.sources.points import parse_point_lines
+    lines = spark.createDataFrame([(0, "1\t2"), (1, "1\t2\r"), (2, "1\t2\n"), (3, "1"), (4, None)], "point_id INT, line STRING")
+    assert [r["valid"] for r in parse_point_lines(lines).orderBy("point_id").collect()] == [True, False, False, False, False]

@@ -55,3 +55,10 @@ def test_summaries_on_a_skewed_made_up_stream(spark):
     none = spark.createDataFrame([(None,), ("  ",)], "line STRING")
     assert sketches.approx_distinct_words(none).first()[0] == 0
     assert sketches.approx_top_k_words(none).count() == 0
+
+
+def test_top_k_of_equally_frequent_words_is_complete(spark):
+    # Made-up words, each occurring once.
+    df = spark.range(40_000).selectExpr("concat('w', id) AS line")
+    assert sketches.approx_top_k_words(df, k=10).count() == 10
+    assert sketches.approx_top_k_words(df, k=50_000).count() == 40_000
