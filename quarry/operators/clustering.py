@@ -226,7 +226,9 @@ def kmeans_fit(points: DataFrame, k: int = 3, tol: float = 1e-4, max_iter: int =
     """Lloyd's k-means: ``(cid, *coords, n_points)`` of the final centroids."""
     pts = prepare_points(points, coords)
     final, _ = kmeans_fit_centroids(pts, k, tol, max_iter, seed, init, coords)
-    return fitted_table(pts, final, coords)
+    fitted = materialise(fitted_table(pts, final, coords))
+    pts.unpersist()
+    return fitted
 
 
 def kmeans_membership(points: DataFrame, k: int = 3, tol: float = 1e-4, max_iter: int = 100, seed: int = 42,
@@ -234,7 +236,7 @@ def kmeans_membership(points: DataFrame, k: int = 3, tol: float = 1e-4, max_iter
     """``(point_id, cid)``: every point labelled with its nearest final centroid."""
     pts = prepare_points(points, coords)
     final, _ = kmeans_fit_centroids(pts, k, tol, max_iter, seed, init, coords)
-    return pts.select("point_id", nearest(final, coords)["cid"].alias("cid"))
+    return pts.unpersist().select("point_id", nearest(final, coords)["cid"].alias("cid"))
 
 
 def kmeans_k_sweep(points: DataFrame, ks: Sequence[int] = tuple(range(1, 9)), tol: float = 1e-4,
@@ -251,5 +253,7 @@ def kmeans_k_sweep(points: DataFrame, ks: Sequence[int] = tuple(range(1, 9)), to
     per_k = pts.select(F.expr(f"inline(array({costs}))")).groupBy("k").agg(F.sum(F.col("d") * F.col("d")).alias("cost"))
     spark = pts.sparkSession
     updates = spark.createDataFrame([(int(k), int(fits[k][1])) for k in ks], "k INT, n_updates INT")
-    return F.broadcast(updates).join(per_k, "k", "left").select(
-        "k", F.coalesce("cost", F.lit(0.0)).alias("cost"), "n_updates")
+    swept = materialise(F.broadcast(updates).join(per_k, "k", "left").select(
+        "k", F.coalesce("cost", F.lit(0.0)).alias("cost"), "n_updates"))
+    pts.unpersist()
+    return swept

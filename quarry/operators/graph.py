@@ -17,7 +17,8 @@ checkpoint their state each round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.operators.iterate import materialise
 from quarry.operators.joins import side_by_side
@@ -128,13 +129,24 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
 
 
 def closed_three_walks(edges: DataFrame) -> DataFrame:
-    """Two-hop walks closed by an edge row ``c -> a``: every rotation of every 3-cycle."""
-    closing = edges.select(F.col("src").alias("c"), F.col("dst").alias("a"))
-    return two_hop_paths(edges).join(closing, ["c", "a"]).select("a", "b", "c")
+    """Two-hop walks closed by an edge row ``c -> a``: every rotation of every 3-cycle.
 
+    The walks come from the triangles of the graph and from two-way links with a self-loop,
+    each repeated as often as its edge rows are; the many open walks are never built.
+    """
+    def walk(a: str, b: str, c: str, n: str) -> Column:
+        return F.struct(*[F.col(x).alias(name) for x, name in ((a, "a"), (b, "b"), (c, "c"), (n, "n"))])
 
-def _weighted(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    weights = materialise(_directed_link_weights(edges))
+    cycles = _directed_cycles(weights).select(F.explode(F.array(
+        walk("s", "t1", "t2", "up"), walk("t1", "t2", "s", "up"), walk("t2", "s", "t1", "up"),
+        walk("s", "t2", "t1", "down"), walk("t2", "t1", "s", "down"), walk("t1", "s", "t2", "down"))).alias("w"))
+    looped = _looped_links(edges, weights).select(F.explode(F.array(
+        walk("u", "u", "v", "at_u"), walk("v", "u", "u", "at_u"),
+        walk("v", "v", "u", "at_v"), walk("u", "v", "v", "at_v"))).alias("w"))
+    return (cycles.union(looped).select("w.*").where(F.col("n") > 0)
+            .select("a", "b", "c", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("_copy"))
+            .drop("_copy"))
 
 
 def _directed_link_weights(edges: DataFrame) -> DataFrame:
@@ -146,6 +158,32 @@ def _directed_link_weights(edges: DataFrame) -> DataFrame:
                  F.count_if(F.col("src") > F.col("dst")).alias("b")))
 
 
+def _directed_cycles(weights: DataFrame) -> DataFrame:
+    """Every triangle once: ``(s, t1, t2, up, down)``, where ``up`` counts the edge rows that
+    form the cycle ``s -> t1 -> t2 -> s`` and ``down`` those of ``s -> t2 -> t1 -> s``."""
+    # Oriented links with a = edge rows s -> t and z = edge rows t -> s.
+    ow = _oriented(weights, weights=True)
+    o1 = ow.select("s", F.col("t").alias("t1"), F.col("a").alias("a1"), F.col("z").alias("z1"))
+    o2 = ow.select("s", F.col("t").alias("t2"), F.col("a").alias("a2"), F.col("z").alias("z2"))
+    closing = weights.select(F.col("u").alias("t1"), F.col("v").alias("t2"), "f", "b")
+    return (o1.join(o2, "s").where(F.col("t1") < F.col("t2")).join(closing, ["t1", "t2"])
+            .select("s", "t1", "t2", (F.col("a1") * F.col("f") * F.col("z2")).alias("up"),
+                    (F.col("a2") * F.col("b") * F.col("z1")).alias("down")))
+
+
+def _looped_links(edges: DataFrame, weights: DataFrame) -> DataFrame:
+    """Two-way links with the edge rows that go there, back and round a self-loop at either
+    end: ``(u, v, at_u, at_v)``."""
+    loops = (edges.where(F.col("src") == F.col("dst")).groupBy(F.col("src").alias("node"))
+             .agg(F.count(F.lit(1)).alias("loop")))
+    two_way = weights.where((F.col("f") > 0) & (F.col("b") > 0))
+    lu = loops.select(F.col("node").alias("u"), F.col("loop").alias("lu"))
+    lv = loops.select(F.col("node").alias("v"), F.col("loop").alias("lv"))
+    rows = lambda loop: F.col("f") * F.col("b") * F.coalesce(loop, F.lit(0))
+    return two_way.join(lu, "u", "left").join(lv, "v", "left").select(
+        "u", "v", rows("lu").alias("at_u"), rows("lv").alias("at_v"))
+
+
 def directed_triangle_count(edges: DataFrame) -> DataFrame:
     """Closed three-walks ``a -> b -> c -> a`` (``a != c``) divided by three (integer
     division), as one row; repeated edge rows multiply.
@@ -155,32 +193,14 @@ def directed_triangle_count(edges: DataFrame) -> DataFrame:
     triangles are listed once each with the degree orientation of
     :func:`list_triangles`, so no node expands more than about ``sqrt(2m)`` wedges
     however many edges meet there.  The only other closed walks use a self-loop at
-    one end of a two-way link (``a -> a -> c -> a`` and ``a -> c -> c -> a``) and
-    come from one join of the two-way links with the loop weights.
+    one end of a two-way link (``a -> a -> c -> a`` and ``a -> c -> c -> a``).
     """
-    lw = _directed_link_weights(edges)
-    # Oriented links with a = edge rows s -> t and z = edge rows t -> s.
-    ow = _oriented(lw, weights=True)
-    o1 = ow.select("s", F.col("t").alias("t1"), F.col("a").alias("a1"), F.col("z").alias("z1"))
-    o2 = ow.select("s", F.col("t").alias("t2"), F.col("a").alias("a2"), F.col("z").alias("z2"))
-    closing = lw.select(F.col("u").alias("t1"), F.col("v").alias("t2"), "f", "b")
-    tri = o1.join(o2, "s").where(F.col("t1") < F.col("t2")).join(closing, ["t1", "t2"])
-    # The two directed cycles s -> t1 -> t2 -> s and s -> t2 -> t1 -> s, three walks each.
-    cycles = F.col("a1") * F.col("f") * F.col("z2") + F.col("a2") * F.col("b") * F.col("z1")
-    cycle_walks = tri.agg(F.coalesce(F.sum(cycles * 3), F.lit(0)).alias("walks"))
-
-    loops = (edges.where(F.col("src") == F.col("dst")).groupBy(F.col("src").alias("node"))
-             .agg(F.count(F.lit(1)).alias("loop")))
-    two_way = lw.where((F.col("f") > 0) & (F.col("b") > 0))
-    lu = loops.select(F.col("node").alias("u"), F.col("loop").alias("lu"))
-    lv = loops.select(F.col("node").alias("v"), F.col("loop").alias("lv"))
-    looped = (two_way.join(lu, "u", "left").join(lv, "v", "left")
-              .agg(F.coalesce(F.sum(F.col("f") * F.col("b") * 2
-                                    * (F.coalesce("lu", F.lit(0)) + F.coalesce("lv", F.lit(0)))),
-                              F.lit(0)).alias("walks")))
-    total = side_by_side(cycle_walks.select(F.col("walks").alias("cycle_walks")),
-                         looped.select(F.col("walks").alias("loop_walks")))
-    return total.select(F.expr("(cycle_walks + loop_walks) div 3").cast("bigint").alias("n_triangles"))
+    weights = materialise(_directed_link_weights(edges))
+    total = lambda walks, name: F.coalesce(F.sum(walks), F.lit(0)).alias(name)
+    cycles = _directed_cycles(weights).agg(total((F.col("up") + F.col("down")) * 3, "cycle_walks"))
+    looped = _looped_links(edges, weights).agg(total((F.col("at_u") + F.col("at_v")) * 2, "loop_walks"))
+    return side_by_side(cycles, looped).select(
+        F.expr("(cycle_walks + loop_walks) div 3").cast("bigint").alias("n_triangles"))
 
 
 def undirected_links(edges: DataFrame) -> DataFrame:
@@ -246,7 +266,7 @@ def undirected_triangle_count(edges: DataFrame) -> DataFrame:
     return count_triangles(undirected_links(edges))
 
 
-def approx_undirected_triangle_count(edges: DataFrame, keep: float = 0.7,
+def approx_undirected_triangle_count(edges: DataFrame, keep: float = 0.9,
                                      seed: int = 42) -> DataFrame:
     """Estimate of :func:`undirected_triangle_count` from a sample of the links.
 
@@ -361,36 +381,37 @@ def component_stats(edges: DataFrame) -> DataFrame:
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_edges", "n_dead_ends", "n_triangles")]
     return (out.select("component", F.col("n_nodes").cast("bigint").alias("n_nodes"), *counts)
             .select("component", "n_nodes", "n_edges", "n_dead_ends",
-                    _ratio("n_dead_ends", "n_nodes").alias("dead_end_ratio"), "n_triangles"))
+                    _ratio("n_dead_ends", "n_nodes").alias("dead_end_ratio"), "n_triangles")
+            .orderBy(F.desc("n_nodes"), F.asc("component")))
 
 
-def hops_to_target(edges: DataFrame, target: str = "20000000001", max_rounds: int = 100_000) -> DataFrame:
+def hops_to_target(edges: DataFrame, target: str = "20000000001", stride: int = 8) -> DataFrame:
     """Fewest edges from every node that can reach ``target`` along edge directions.
 
-    Breadth-first search backwards from the target, one frontier per round; each
-    frontier is checkpointed, and the reversed links are partitioned once by
-    their head so every round only shuffles the frontier.
+    Searches backwards from the target, ``stride`` hops per round.  The reversed links, with a
+    step of no hops from each node to itself, stay cached in partitions by node, so a round
+    shuffles the nodes it finds and never the links.
     """
-    reverse = (edges.where(F.col("src") != F.col("dst"))
-               .select(F.col("dst").alias("node"), F.col("src").alias("prev")).distinct()
-               .repartition("node"))
-    reverse = materialise(reverse)
-    start = (node_set(edges).where(F.col("node") == F.lit(target))
-             .select("node", F.lit(0).alias("hops")))
-    frontier = materialise(start)
-    reached = frontier
+    spark = edges.sparkSession
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.col("dst").alias("node"), F.col("src").alias("next"), F.lit(1).alias("step")).distinct()
+    stay = node_set(edges).select("node", F.col("node").alias("next"), F.lit(0).alias("step"))
+    steps = (links.union(stay).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    frontier = reached = materialise(node_set(edges).where(F.col("node") == F.lit(target))
+                                     .select("node", F.lit(0).alias("hops")))
     hops = 0
-    while not frontier.isEmpty() and hops < max_rounds:
-        hops += 1
-        step = (frontier.join(reverse, "node").select(F.col("prev").alias("node")).distinct()
-                .join(reached.select("node"), "node", "left_anti")
-                .select("node", F.lit(hops).alias("hops")))
-        frontier = materialise(step)
-        reached = materialise(reached.unionByName(frontier)) if hops % 8 == 0 else \
-            reached.unionByName(frontier)
-    if not frontier.isEmpty():
-        raise RuntimeError(f"search still growing after {max_rounds} rounds; raise max_rounds")
-    return reached.select("node", F.col("hops").cast("int").alias("hops"))
+    while not frontier.isEmpty():
+        found = frontier
+        for _ in range(stride):
+            found = (found.join(steps, "node").groupBy(F.col("next").alias("node"))
+                     .agg(F.min(F.col("hops") + F.col("step")).alias("hops")))
+        found = materialise(found.join(reached.select("node"), "node", "left_anti"))
+        reached = materialise(reached.unionByName(found))
+        hops += stride
+        frontier = found.where(F.col("hops") == hops)
+    steps.unpersist()
+    return reached
 
 
 def approx_node_count(edges: DataFrame, lg_k: int = 16) -> DataFrame:

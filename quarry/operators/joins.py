@@ -1,47 +1,28 @@
-"""Join helpers: broadcasting behind a size check, and band (range) joins.
-
-A side is broadcast only after a bounded count shows it is small.  Beyond the
-bound the plan falls back to a shuffled join, which scales with the data.
-"""
+"""Join helpers: band (range) joins, and one-row results side by side."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, functions as F
 
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` if it passes :func:`fits`, else ``df`` unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
 
-def band_join(values: DataFrame, bands: DataFrame, value: str, low: str, high: str,
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS, buckets_per_band: int = 4) -> DataFrame:
+def band_join(values: DataFrame, bands: DataFrame, value: str, low: str, high: str) -> DataFrame:
     """Rows of ``values`` paired with every band where ``low < value <= high``.
 
-    A small band table is broadcast and matched by a nested loop inside each task
-    (no shuffle of ``values``).  A large one is cut into fixed-width buckets so that
-    the join becomes an equi-join on the bucket number plus the range filter.
+    Bands are finite numbers.  The number line is cut into cells at several levels, each level
+    twice as wide as the one below.  A band belongs to the level whose cells are just wider than
+    the band, so it touches one or two of them, and a value is looked up in its own cell at every
+    level that has bands.  That is an equality join: Spark broadcasts the bands if they are small
+    and shuffles both sides otherwise, and a value only meets bands near it.
     """
-    inside = (F.col(low) < F.col(value)) & (F.col(value) <= F.col(high))
-    if fits(bands, max_broadcast_rows):
-        return values.join(F.broadcast(bands), inside, "inner")
-    widest = bands.agg(F.max(F.col(high) - F.col(low)).alias("w")).first()["w"] or 1
-    width = float(max(math.ceil(widest / buckets_per_band), 1))
-    bucketed_bands = bands.withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(F.col(low) / width).cast("bigint"),
-                                        F.floor(F.col(high) / width).cast("bigint"))))
-    bucketed_values = values.withColumn("_bucket", F.floor(F.col(value) / width).cast("bigint"))
-    return (bucketed_values.join(bucketed_bands, "_bucket", "inner")
-            .where(inside).drop("_bucket"))
+    sized = bands.where(F.col(low) < F.col(high)).withColumn(
+        "_level", F.ceil(F.log2(F.col(high).cast("double") - F.col(low).cast("double"))).cast("int") + 1)
+    cell = lambda c: F.floor(F.col(c).cast("double") / F.pow(F.lit(2.0), F.col("_level"))).cast("bigint")
+    placed = sized.withColumn("_cell", F.explode(F.array_distinct(F.array(cell(low), cell(high)))))
+    # One entry per power of two that some band's width comes to.
+    levels = sized.select(F.collect_set("_level")).scalar()
+    looked_up = values.withColumn("_level", F.explode(levels)).withColumn("_cell", cell(value))
+    return (looked_up.join(placed, ["_level", "_cell"])
+            .where((F.col(low) < F.col(value)) & (F.col(value) <= F.col(high))).drop("_level", "_cell"))
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.functions.text import line_ngram_array, utf16_length, word_array
+from quarry.functions.time import utc_day
 from quarry.operators.joins import side_by_side
 
 
@@ -149,7 +150,7 @@ def corpus_totals(df: DataFrame, col: str = "line", file_col: str = "file_path")
     line_stats = df.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col(col).isNull()).alias("n_null_lines"),
-        F.coalesce(F.sum(F.size(word_array(F.col(col)))), F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce(F.sum(F.when(F.col(col).isNotNull(), F.size(word_array(F.col(col))))), F.lit(0)).cast("bigint").alias("n_words"),
         F.count_distinct(F.col(file_col)).alias("n_files"),
     )
     distinct_words = (tokens(df, col).distinct()
@@ -167,7 +168,7 @@ def late_lines_by_day(df: DataFrame, written: str = "written_at", arrived: str =
                       late_after_seconds: int = 86_400) -> DataFrame:
     """Per UTC writing day: lines, lines later than a day, largest delay in whole seconds."""
     delay_us = F.unix_micros(F.col(arrived)) - F.unix_micros(F.col(written))
-    return (df.select(F.to_date(F.col(written)).alias("day"), delay_us.alias("_delay_us"))
+    return (df.select(utc_day(F.col(written)).alias("day"), delay_us.alias("_delay_us"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_if(F.col("_delay_us") > late_after_seconds * 1_000_000).alias("n_late"),

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from quarry.functions.time import utc_day
 from quarry.operators.iterate import materialise
-from quarry.operators.joins import band_join, broadcast_if_small
+from quarry.operators.joins import band_join
 
 EMP_COLUMNS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "deptno"]
 
@@ -51,14 +52,13 @@ def headcount_by_dept(emp: DataFrame) -> DataFrame:
 
 def emp_with_dept(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Every emp row with a known department, followed by its ``dname`` and ``loc``."""
-    d = broadcast_if_small(dept.select("deptno", "dname", "loc"))
-    return emp.join(d, "deptno", "inner").select(*EMP_COLUMNS, "dname", "loc")
+    return emp.join(dept.select("deptno", "dname", "loc"), "deptno", "inner").select(*EMP_COLUMNS, "dname", "loc")
 
 
 def _per_dept(emp: DataFrame, dept: DataFrame, *aggs) -> DataFrame:
     """Aggregate emp by department, then attach the department's columns."""
     per = emp.groupBy("deptno").agg(*aggs)
-    return per.join(broadcast_if_small(dept), "deptno", "inner")
+    return per.join(dept, "deptno", "inner")
 
 
 def headcount_by_city(emp: DataFrame, dept: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def second_level_managers(emp: DataFrame, distinct_names: bool = True) -> DataFr
 
 def hires_by_year(emp: DataFrame) -> DataFrame:
     """Question 9: rows per UTC calendar year of ``hiredate`` (null year its own group)."""
-    return (emp.groupBy(F.year("hiredate").cast("int").alias("hire_year"))
+    return (emp.groupBy(F.year(utc_day(F.col("hiredate"))).cast("int").alias("hire_year"))
             .agg(F.count(F.lit(1)).alias("headcount")))
 
 
@@ -132,7 +132,7 @@ def grade_counts_by_city(emp: DataFrame, dept: DataFrame, salgrade: DataFrame) -
     """Rows per (department city, pay grade); overlapping bands count in each."""
     per = (emp.where(F.col("sal").isNotNull())
            .groupBy("deptno", "sal").agg(F.count(F.lit(1)).alias("n")))
-    located = per.join(broadcast_if_small(dept.select("deptno", "loc")), "deptno", "inner")
+    located = per.join(dept.select("deptno", "loc"), "deptno", "inner")
     graded = band_join(located, salgrade.select("grade", "losal", "hisal"), "sal", "losal", "hisal")
     return graded.groupBy("loc", "grade").agg(F.sum("n").cast("bigint").alias("headcount"))
 
@@ -214,26 +214,29 @@ def management_chain(emp: DataFrame, max_rounds: int = 64) -> DataFrame:
         (F.col("done") & F.col("unknown")).alias("top_unknown"))
 
 
-def _closure_counts(links: DataFrame, max_rounds: int) -> DataFrame:
-    """``(a, n_total)``: distinct employees below each manager, by extending
-    (report, manager) pairs one level per round and dropping pairs already seen, so
-    reporting loops end and nobody counts itself."""
-    up = links.select(F.col("x").alias("_via"), F.col("a").alias("_next"))
-    seen = materialise(links.where(F.col("x") != F.col("a")))
-    frontier = seen
-    for _ in range(max_rounds):
-        step = (frontier.join(up, frontier["a"] == up["_via"], "inner")
-                .select("x", F.col("_next").alias("a"))
-                .where(F.col("x") != F.col("a")).distinct()
-                .join(seen, ["x", "a"], "left_anti"))
-        step = materialise(step)
-        if step.isEmpty():
-            break
-        seen = materialise(seen.unionByName(step))
-        frontier = step
-    else:
-        raise RuntimeError(f"reporting chains longer than {max_rounds} levels; raise max_rounds")
-    return seen.groupBy("a").agg(F.count(F.lit(1)).alias("n_total"))
+def _loop_counts(links: DataFrame) -> DataFrame:
+    """``(a, n_total)``: employees below each manager where every chain ends in a loop.
+
+    Pointers up the chain double in length until they are longer than any chain; they then
+    point into the loops, at every member of them.  Each member has everyone who ends in its
+    loop below it.  Without the members' own managers the rest is a forest.
+    """
+    people = links.count()
+    state = materialise(links.select("x", F.col("a").alias("ptr"), F.least("x", "a").alias("low")))
+    length = 1
+    while length < people:
+        above = state.select(F.col("x").alias("ptr"), F.col("ptr").alias("_next"), F.col("low").alias("_low"))
+        state = materialise(state.join(above, "ptr").select(
+            "x", F.col("_next").alias("ptr"), F.least("low", "_low").alias("low")))
+        length *= 2
+    # A member's pointer passed its whole loop, so ``low`` names the loop.
+    loop = materialise(state.join(state.select(F.col("ptr").alias("x")).distinct(), "x", "left_semi")
+                       .select(F.col("x").alias("ptr"), F.col("low").alias("loop")))
+    sizes = state.join(loop, "ptr").groupBy("loop").agg((F.count(F.lit(1)) - 1).alias("n_total"))
+    members = loop.join(sizes, "loop").select(F.col("ptr").alias("a"), "n_total")
+    forest = links.join(loop.select(F.col("ptr").alias("x")), "x", "left_anti")
+    below = _tree_counts(forest, 64).join(loop.select(F.col("ptr").alias("a")), "a", "left_anti")
+    return members.unionByName(below)
 
 
 def _tree_counts(links: DataFrame, max_rounds: int) -> DataFrame:
@@ -265,13 +268,12 @@ def _tree_counts(links: DataFrame, max_rounds: int) -> DataFrame:
     return state.where(F.col("t") > 0).select(F.col("y").alias("a"), F.col("t").alias("n_total"))
 
 
-def reports_count(emp: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def reports_count(emp: DataFrame) -> DataFrame:
     """Per employee with direct reports: distinct direct and all (transitive) reports.
 
     Employees whose chain reaches a top (the forest part) are counted by doubling
     over ancestors; everyone below such an employee is in the forest too.  The
-    employees caught in or hanging below a reporting loop are the rest, counted by
-    extending report pairs (usually a handful of rows).
+    others are caught in a reporting loop or hang below one.  Nobody counts itself.
     """
     people = employees(emp.select("empno", "mgr"))
     known = people.select(F.col("empno").alias("_known"))
@@ -281,7 +283,7 @@ def reports_count(emp: DataFrame, max_rounds: int = 1_000) -> DataFrame:
     looped = chain.where(F.col("depth").isNull()).select(F.col("empno").alias("x"))
     in_loops = links.join(looped, "x", "left_semi")
     in_forest = links.join(looped, "x", "left_anti")
-    total = _tree_counts(in_forest, 64).unionByName(_closure_counts(in_loops, max_rounds))
+    total = _tree_counts(in_forest, 64).unionByName(_loop_counts(in_loops))
     direct = links.groupBy("a").agg(F.count(F.lit(1)).alias("n_direct"))
     return (direct.join(total, "a", "left")
             .select(F.col("a").alias("empno"), "n_direct",
@@ -295,7 +297,7 @@ def validate_emp(emp: DataFrame, dept: DataFrame) -> tuple[DataFrame, DataFrame]
     null or not a known department.  Managers that are missing are allowed.
     """
     rows = emp.select(*EMP_COLUMNS).distinct()
-    known = broadcast_if_small(dept.select(F.col("deptno").alias("_dept")).distinct())
+    known = dept.select(F.col("deptno").alias("_dept")).distinct()
     checked = rows.join(known, rows["deptno"] == known["_dept"], "left")
     reason = F.concat_ws(
         ";",

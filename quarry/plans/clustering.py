@@ -106,7 +106,8 @@ def run_kmeans_job(spark: SparkSession, input_path: str, output_dir: str, k: int
 
     The parsed points are written once to ``<output_dir>/points`` (which fixes their
     ids and cuts the lineage), bad lines to ``<output_dir>/bad_lines``; the
-    centroids go to ``<output_dir>/centroids``.  Points stay on the executors; each
+    centroids go to ``<output_dir>/centroids`` and the numbers of bad lines and updates to
+    ``<output_dir>/summary``.  A fit that stops before it converges logs a warning.  Points stay on the executors; each
     update brings k rows to the driver.
     """
     raw = src.scan_point_file(spark, input_path)
@@ -119,9 +120,8 @@ def run_kmeans_job(spark: SparkSession, input_path: str, output_dir: str, k: int
     if points.limit(1).count() == 0:
         raise ValueError(f"no valid point line under {input_path}")
     final, updates = ops.kmeans_fit_centroids(points, k, tol, max_iter, seed)
-    log.info("k-means job: %d bad point lines set aside; %d updates", n_bad, updates)
-    if updates >= max_iter:
-        log.warning("k-means job reached the cap of %d updates", max_iter)
+    spark.createDataFrame([(n_bad, updates)], "n_bad_lines BIGINT, n_updates INT").write.mode("overwrite").parquet(
+        f"{output_dir}/summary")
     ops.fitted_table(points, final).write.mode("overwrite").parquet(f"{output_dir}/centroids")
     points.unpersist()
     return spark.read.parquet(f"{output_dir}/centroids")
@@ -136,6 +136,7 @@ def main(argv: list[str] | None = None) -> int:
 
     k = int(args[2]) if len(args) > 2 else 3
     run_kmeans_job(build_session(), args[0], args[1], k=k).orderBy("cid").show()
+    build_session().read.parquet(f"{args[1]}/summary").show()
     return 0
 
 

@@ -11,6 +11,7 @@ Run the statistics job on an edge file from a shell::
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from quarry.operators import graph as ops
 from quarry.sources.delimited import scan_edge_list
 from quarry.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return ops.clean_edges(read_table(spark, folder, "road_edges"))
@@ -28,9 +31,8 @@ def edge_list_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean edges of the raw edge table; the dropped rows are counted and reported."""
     raw = read_table(spark, folder, "road_edges")
     stats = ops.edge_load_stats(raw).first()
-    spark.sparkContext.setJobDescription(
-        f"edge load: {stats['n_comment_rows']} comment rows and "
-        f"{stats['n_incomplete_rows']} incomplete rows dropped")
+    log.warning("edge load: %d comment rows and %d incomplete rows dropped",
+                stats["n_comment_rows"], stats["n_incomplete_rows"])
     return ops.clean_edges(raw)
 
 

@@ -42,7 +42,7 @@ def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
     The value follows the last tab, so keys that hold tabs read back intact.
     """
     pattern = r"(?s)^(.*)\t([^\t]*)\z"
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.regexp_extract(F.col("value"), pattern, 1).alias(key),
         F.regexp_extract(F.col("value"), pattern, 2).cast(value_type).alias(value),
     )

@@ -127,3 +127,20 @@ def test_directed_triangles_match_brute_force_with_loops_and_hub(spark):
     walks = sum(weight.get((a, b), 0) * weight.get((b, c), 0) * weight.get((c, a), 0)
                 for a in everyone for b in everyone for c in everyone if a != c)
     assert ops.directed_triangle_count(edges).first()["n_triangles"] == walks // 3
+
+
+def test_closed_walks_match_brute_force_with_loops_and_repeats(spark):
+    # Made-up graph: repeated rows, self-loops and two-way links around two triangles.
+    rows = [("1", "2"), ("2", "3"), ("3", "1"), ("3", "1"), ("2", "1"), ("1", "3"), ("3", "2"), ("1", "1"),
+            ("2", "2"), ("2", "2"), ("3", "4"), ("4", "1"), ("4", "4"), ("5", "1")]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    want = sorted((a, b, c) for a, b in rows for x, c in rows if x == b and a != c for y, z in rows if (y, z) == (c, a))
+    assert sorted(tuple(r) for r in ops.closed_three_walks(edges).collect()) == want
+
+
+def test_hops_on_a_long_road_with_a_short_cut_and_a_loop(spark):
+    rows = [(str(i), str(i - 1)) for i in range(1, 21)] + [("15", "3"), ("0", "20"), ("4", "4"), ("0", "x")]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    got = {r.node: r.hops for r in ops.hops_to_target(edges, "0").collect()}
+    assert got == {str(i): i if i < 15 else i - 11 for i in range(21)}
+    assert ops.hops_to_target(edges, "nowhere").count() == 0
