@@ -13,7 +13,7 @@ class Remembered(dict):
     look-ups are plain dictionary hits while memory stays bounded.
     """
 
-    def __init__(self, function: Callable, size: int = 300_000):
+    def __init__(self, function: Callable, size: int = 600_000):
         super().__init__()
         self.function = function
         self.size = size
