@@ -81,6 +81,8 @@ class Transducer:
                     weight = self.unknown_weight
                 if cost[start] + weight < cost[end] and (fits is None or start == 0 or fits(last[start], piece)):
                     cost[end], last[end] = cost[start] + weight, piece
+                    if fits is not None:
+                        break  # only one path reaches each end
         path = []
         while n:
             path.append(last[n])
