@@ -150,6 +150,8 @@ def test_job_on_a_point_file(spark, tmp_path):
     got = plans.run_kmeans_job(spark, f"{base}/in", f"{base}/out", k=3).orderBy("x", "y").collect()
     assert sum(r["n_points"] for r in got) == 120
     assert spark.read.parquet(f"{base}/out/bad_lines").count() == 2
+    summary = spark.read.parquet(f"{base}/out/summary").first()
+    assert summary["n_bad_lines"] == 2 and summary["n_updates"] >= 1
     centres = sorted((round(r["x"]), round(r["y"])) for r in got)
     assert centres == [(0, 0), (0, 10), (10, 0)]
 

@@ -136,3 +136,15 @@ def test_reports_count_on_a_long_chain_and_a_loop(spark):
     assert got[1] == (1, 299) and got[150] == (1, 150) and got[299] == (1, 1)
     assert got[1001] == (1, 4) and got[1003] == (2, 4) and got[1004] == (1, 1)
     assert 300 not in got and 1005 not in got
+
+
+def test_estimated_quartiles_are_near_the_asked_ranks(spark):
+    # Made-up salaries: one large department with repeats, and one with a missing salary.
+    sals = {10: [float(i * 37 % 9001) for i in range(30_000)], 20: [100.0, 200.0, 300.0, None]}
+    emp = spark.createDataFrame([(d, s) for d, values in sals.items() for s in values], "deptno INT, sal FLOAT")
+    for r in ops.approx_salary_quartiles_by_dept(emp).collect():
+        known = [s for s in sals[r.deptno] if s is not None]
+        slack = len(known) / 10_000 + 1
+        for share, found in ((0.25, r.q1), (0.5, r["median"]), (0.75, r.q3)):
+            assert found in known
+            assert sum(s < found for s in known) - slack <= share * len(known) <= sum(s <= found for s in known) + slack
