@@ -4,8 +4,10 @@ Text of one kind sits at one kind of place: the paragraphs of an article share t
 tags from the root, and so do the links of a menu.  For every path the text per node and the
 punctuation per node are added up; both are high for prose and low for navigation.  The
 ratios are smoothed along the page, so a short heading between long paragraphs counts as its
-surroundings do, then multiplied by the punctuation, and paths above a share of the best one are content.  The
-element around them is the article.
+surroundings do, then multiplied by the punctuation, and paths above a share of the best one are content.
+
+``<article>`` and ``<main>`` only add weight: a story in a plain ``<div>`` wins over the cards
+of other stories around it, whatever their elements are called.
 
 Page furniture that names itself is left out before: menus, page headers and footers,
 sidebars, notices, adverts, forms and reader comments.
@@ -45,6 +47,11 @@ CLOSES_ITSELF = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td":
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 KERNEL = (0.25, 0.5, 1.0, 0.5, 0.25)
 SHARE = 0.1
+#: Share of the best path that a different section needs to be part of the main text.
+SECTION_SHARE = 0.5
+#: How much more text inside ``<article>`` or ``<main>`` counts.
+LANDMARK_WEIGHT = 1.5
+HEADINGS = ("h1", "h2", "h3")
 
 
 @dataclass
@@ -98,8 +105,14 @@ def text_nodes(html: str) -> Iterator[Node]:
             stack.append((tag, f"{tag}.{names}" if names else tag, furniture))
 
 
+def section(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the innermost ``<article>`` or ``<main>`` around ``path``; empty without one."""
+    return next((path[:i] for i in range(len(path), 0, -1) if path[i - 1].split(".")[0] in ("article", "main")), ())
+
+
 def content_paths(nodes: list[Node]) -> set[tuple[str, ...]]:
-    """Paths whose smoothed and fused ratios reach :data:`SHARE` of the best path's."""
+    """Paths whose smoothed and fused ratios reach :data:`SHARE` of the best path's, in
+    sections that reach :data:`SECTION_SHARE` of it."""
     count: dict = defaultdict(int)
     chars: dict = defaultdict(int)
     stops: dict = defaultdict(int)
@@ -116,28 +129,49 @@ def content_paths(nodes: list[Node]) -> set[tuple[str, ...]]:
         weights = [KERNEL[j - i + reach] for j in near]
         smooth = lambda ratio: sum(w * ratio[j] for w, j in zip(weights, near)) / sum(weights)
         fused[node.path] += smooth(text_ratio) * stop_ratio[i] / count[node.path]
-    best = max(fused.values(), default=0.0)
-    return {path for path, value in fused.items() if value >= SHARE * best}
+    within = {path: section(path) for path in fused}
+    top: dict = defaultdict(float)
+    for path, home in within.items():
+        fused[path] *= LANDMARK_WEIGHT if home else 1.0
+        top[home] = max(top[home], fused[path])
+    best = max(top.values(), default=0.0)
+    return {path for path, value in fused.items()
+            if value >= SHARE * best and top[within[path]] >= SECTION_SHARE * best}
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty for null and for pages without one.
 
-    All text inside the element that holds the content paths belongs to the article, short
-    lines and headings included, but not blocks that are nothing but links.
+    An ``<article>`` with content paths belongs to the text as a whole; elsewhere the element
+    that holds the content paths does, short lines and headings included, and what stands
+    between the headline before it and its first line.  Blocks that are nothing but links do
+    not.
     """
     everything = list(text_nodes(html or ""))
     nodes = [n for n in everything if n.text.strip()]
     if not nodes:
         return ""
-    article = [n for n in nodes if any(step.split(".")[0] in ("article", "main") for step in n.path)]
-    nodes = article or nodes
-    home = tuple(commonprefix(sorted(path[:-1] for path in content_paths(nodes))))
-    prose = {n.path for n in nodes if not n.link and n.path[:len(home)] == home}
+    content = content_paths(nodes)
+    parents: dict = defaultdict(list)
+    for path in content:
+        parents[section(path)].append(path[:-1])
+    homes = {part: part if part and part[-1].split(".")[0] == "article" else tuple(commonprefix(sorted(paths)))
+             for part, paths in parents.items()}
+    of = {n.path: section(n.path) for n in nodes}
+    prose = {n.path for n in nodes if not n.link and of[n.path] in homes
+             and n.path[:len(homes[of[n.path]])] == homes[of[n.path]]}
+
+    first = next((i for i, n in enumerate(everything) if n.path in prose and n.text.strip()), 0)
+    # The headline is the last of the highest headings before the first line.
+    headings = [(HEADINGS.index(tag), -i) for i, n in enumerate(everything[:first]) if n.text.strip() and n.path
+                and (tag := n.path[-1].split(".")[0]) in HEADINGS]
+    start = -min(headings)[1] if headings else first
     kept = []
     last = -1
-    for node in everything:
-        if node.path in prose:
+    for i, node in enumerate(everything):
+        lead = (start <= i < first and not node.link
+                and section(node.path) == everything[first].path[:len(section(node.path))])
+        if node.path in prose or lead:
             kept.append((" " if node.block != last else "") + node.text)
             last = node.block
     return " ".join("".join(kept).split())
