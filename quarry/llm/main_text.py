@@ -32,7 +32,8 @@ TOKEN = re.compile(
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""",
     re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strong sub sup time tt u var wbr".split())
@@ -63,10 +64,20 @@ class Node:
     block: int
 
 
+def hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it."""
+    low = attributes.lower()
+    if "hidden" not in low and "display" not in low:
+        return False
+    return any(name == "hidden" or name == "style" and HIDING_STYLE.search(unescape("".join(values)))
+               for name, *values in ATTRIBUTE.findall(low))
+
+
 def text_nodes(html: str) -> Iterator[Node]:
     """The visible text of a page outside its furniture, in page order.
 
-    Elements left open, closed twice or cut off by the end of the page are tolerated.
+    Elements left open, closed twice or cut off by the end of the page are tolerated.  A page
+    hidden as a whole is one that its scripts show, so it is read like any other.
     """
     stack: list[tuple[str, str, bool]] = []  # tag, name in the path, inside furniture
     at, block = 0, 0
@@ -101,7 +112,7 @@ def text_nodes(html: str) -> Iterator[Node]:
             furniture = (bool(stack) and stack[-1][2] or tag in FURNITURE or tag == "header" and not within
                          or tag not in ("html", "body", "article", "main")
                          and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-                         or bool(HIDDEN.search(NAMES.sub("", m["rest"]))))
+                         or tag not in ("html", "body") and hidden(m["rest"]))
             stack.append((tag, f"{tag}.{names}" if names else tag, furniture))
 
 
