@@ -223,7 +223,7 @@ def score_texts(docs: DataFrame, model_path: str, training: Column, id_col: str
     of the lower-cased (A-Z) text and one end.  ``n_known`` of them occur in training texts,
     which have ``train_tokens``.  ``base_score`` sums the tokens' log10 probabilities with
     add-one smoothing; ``score`` is the subword model's log10 probability of the text.  Null
-    texts count as empty.  Ids must be unique and not null.
+    texts count as empty.  Rows with a null or repeated id are scored like any other.
 
     Every distinct word is scored once.  Frequent words are then looked up within each task;
     only the others are joined with their scores, so the shuffle carries the rare words.
@@ -258,15 +258,17 @@ def score_texts(docs: DataFrame, model_path: str, training: Column, id_col: str
                     [{"word": word, "times": times} for word, times in rare.items()])
         return score
 
-    scored = stored(map_rows(docs, [text_col],
+    numbered = docs.select(id_col, text_col, F.monotonically_increasing_id().alias("_row"))
+    scored = stored(map_rows(numbered, [text_col],
                              "n_tokens bigint, seen bigint, bases double, parts double, "
-                             "rare array<struct<word: binary, times: bigint>>", setup, keep=[id_col]), "scored")
+                             "rare array<struct<word: binary, times: bigint>>", setup, keep=[id_col, "_row"]),
+                    "scored")
     times = F.col("times")
-    looked_up = (scored.select(id_col, F.explode("rare").alias("r")).select(id_col, "r.word", "r.times")
-                 .join(scores, "word").groupBy(id_col)
+    looked_up = (scored.select("_row", F.explode("rare").alias("r")).select("_row", "r.word", "r.times")
+                 .join(scores, "word").groupBy("_row")
                  .agg(F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more"),
                       F.sum(times * F.col("base")).alias("more_base"), F.sum(times * F.col("part")).alias("more_part")))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return scored.drop("rare").join(looked_up, id_col, "left").select(
+    return scored.drop("rare").join(looked_up, "_row", "left").select(
         id_col, "n_tokens", plus("seen", "more").alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         plus("bases", "more_base").alias("base_score"), plus("parts", "more_part").alias("score"))

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
@@ -56,9 +56,10 @@ def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = 2048, end_id: int = 0) -> DataFrame:
+                 capacity: int = 2048, end_id: int = 0, keep: list[str] | None = None) -> DataFrame:
     """``(id_col, piece int, start, length, ids binary)``: each document's token ids and
-    ``end_id``, in pieces of ``capacity`` tokens of which the last may be shorter.
+    ``end_id``, in pieces of ``capacity`` tokens of which the last may be shorter.  The
+    columns ``keep`` follow the id.
 
     A null or empty text is the one token ``end_id``.  ``ids`` holds little-endian unsigned
     32-bit integers.
@@ -78,8 +79,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         return cut
 
     made = map_rows(docs, [text_col], "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>",
-                    setup, keep=[id_col])
-    return made.select(id_col, F.explode("pieces").alias("_p")).select(id_col, "_p.*")
+                    setup, keep=(kept := [id_col, *(keep or [])]))
+    return made.select(*kept, F.explode("pieces").alias("_p")).select(*kept, "_p.*")
 
 
 # Planning
@@ -216,16 +217,18 @@ def _slots(plan: list[Pattern]) -> dict[int, tuple[np.ndarray, ...]]:
     return {length: tuple(np.array(c, np.int64) for c in zip(*rows)) for length, rows in runs.items()}
 
 
-def pack(pieces: DataFrame, key_cols: list[str], length_col: str = "length", capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, key_cols: list[str], length_col: str = "length", capacity: int = 2048,
+         spread: Column | None = None) -> DataFrame:
     """``(key_cols, length_col, sequence_id, offset)``: a place for every piece.
 
     Lengths must lie between 1 and ``capacity``.  Each sequence is filled from offset 0
     without gaps.  Pieces of one length are interchangeable; they are numbered within
-    many small groups, so a length that is very frequent is not numbered in one task.
+    many small groups, so a length that is very frequent is not numbered in one task.  The
+    hash ``spread`` chooses the group, by default that of the keys.
     """
-    rows = pieces.select(*key_cols, F.col(length_col).cast("bigint").alias(length_col))
-    salt = F.pmod(F.xxhash64(*key_cols), F.lit(256)).cast("int")
-    rows = stored(rows.withColumn("_salt", salt), "lengths")
+    spread = F.xxhash64(*key_cols) if spread is None else spread
+    rows = stored(pieces.select(*key_cols, F.col(length_col).cast("bigint").alias(length_col),
+                                F.pmod(spread, F.lit(256)).cast("int").alias("_salt")), "lengths")
     groups = rows.groupBy(length_col, "_salt").agg(F.count(F.lit(1)).alias("n")).orderBy(length_col, "_salt").collect()
     counts: Counter = Counter()
     first: dict[tuple[int, int], int] = {}
@@ -256,8 +259,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                    capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Pieces of :func:`token_pieces` with ``sequence_id`` and ``offset``.
 
-    Ids must be unique and not null: a piece is found again by its document and number.
+    Every row is packed, also those with a null or repeated id: rows are numbered when their
+    pieces are stored.  The numbers depend on how the rows are partitioned, so they decide
+    places only among rows that their ids do not tell apart.
     """
-    pieces = stored(token_pieces(docs, tokenizer_path, id_col, text_col, capacity, end_id), "pieces")
-    places = pack(pieces, [id_col, "piece"], "length", capacity).drop("length")
-    return pieces.join(places, [id_col, "piece"])
+    numbered = docs.select(id_col, text_col, F.monotonically_increasing_id().alias("_row"))
+    pieces = stored(token_pieces(numbered, tokenizer_path, id_col, text_col, capacity, end_id, ["_row"]), "pieces")
+    spread = F.xxhash64(id_col, "piece", F.when(F.col(id_col).isNull(), F.col("_row")))
+    places = pack(pieces, [id_col, "piece", "_row"], "length", capacity, spread).drop("length", id_col)
+    return pieces.join(places, ["_row", "piece"]).select(
+        id_col, "piece", "start", "length", "ids", "sequence_id", "offset")

@@ -76,6 +76,25 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert max(ends.values()) <= 1000 and len(ends) == -(-sum(ends.values()) // 1000)
 
 
+def test_every_row_is_packed_once_whatever_its_id(spark):
+    rows = [(None, "one two"), (None, "three"), (7, "four five six"), (7, "four five six"), (8, "seven " * 30)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), TOKENIZER, capacity=20).collect()
+    ends = Counter()
+    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+    assert Counter(r["doc_id"] for r in packed if r["piece"] == 0) == {None: 2, 7: 2, 8: 1}
+
+
+def test_rare_words_count_whatever_the_id(spark, monkeypatch):
+    monkeypatch.setattr(lattice_score.frequent_words, "__defaults__", (0,))  # every word is rare
+    rows = [(1, "river stone"), (None, "river stone"), (2, "river stone"), (2, "river stone"), (3, "hill")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = [(r["n_known"], round(r["base_score"], 9), round(r["score"], 9))
+              for r in lattice_score.score_texts(docs, MODEL, F.lit(True)).where("n_tokens = 3").collect()]
+    assert len(scores) == 4 and len(set(scores)) == 1
+
+
 def test_bin_completion_beats_best_fit():
     counts = Counter({6: 2, 5: 2, 4: 2, 3: 4, 2: 3})
     for capacity in (12, 13, 17):
