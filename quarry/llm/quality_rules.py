@@ -4,7 +4,9 @@ Each document becomes a short vector of transformed statistics.  For every langu
 source the minimum covariance determinant (Rousseeuw's estimator) gives the centre and
 spread of the densest three quarters of the documents, so junk cannot widen the limits
 that are meant to catch it.  A document whose Mahalanobis distance from that centre is
-too large is rejected.
+too large is rejected.  Few documents say little about their source, so each estimate is
+blended with that of its language, and that one with the whole corpus's, by a weight that
+grows smoothly with the number of documents.
 
 Everything is built from Spark SQL functions; no Python runs on the executors.  The
 estimator's concentration steps work on counts and moments per distance step, so a
@@ -114,19 +116,31 @@ def _moments(names: list[str], weight: Column | None = None) -> list[Column]:
             + [F.sum(f"q_{a}_{b}").alias(f"q_{a}_{b}") for a, b in products])
 
 
+def _pairs(names: list[str]) -> list[tuple[str, str]]:
+    return list(combinations_with_replacement(names, 2))
+
+
 def _estimate(sums: DataFrame, cell: list[str], names: list[str], scale: float) -> DataFrame:
-    """Centre ``m_*`` and Cholesky factor ``l_*`` of the covariance of each cell's sums.
+    """Row count ``n_all``, centre ``m_*`` and covariance ``c_*`` of each cell's sums.
 
     ``scale`` makes up for the documents left out of the core.  The squared floor of each
-    statistic is added to its variance, so the factor always exists.
+    statistic is added to its variance, so the covariance can always be inverted.
     """
-    out = sums.select(*cell, "n", *[(F.col(f"s_{a}") / F.col("n")).alias(f"m_{a}") for a in names],
-                      *[F.col(f"q_{a}_{b}") for a, b in combinations_with_replacement(names, 2)])
+    mean = lambda a: F.col(f"s_{a}") / F.col("n")
+
+    def covariance(a: str, b: str) -> Column:
+        value = (F.col(f"q_{a}_{b}") / F.col("n") - mean(a) * mean(b)) * scale
+        return F.greatest(value, F.lit(0.0)) + FEATURES[a] ** 2 if a == b else value
+    return sums.select(*cell, "n_all", *[mean(a).alias(f"m_{a}") for a in names],
+                       *[covariance(a, b).alias(f"c_{a}_{b}") for a, b in _pairs(names)])
+
+
+def _factored(estimate: DataFrame, cell: list[str], names: list[str]) -> DataFrame:
+    """Centre ``m_*`` and Cholesky factor ``l_*`` of the covariance of each cell."""
+    out = estimate
     for j, b in enumerate(names):
         for a in names[j:]:
-            cov = (F.col(f"q_{b}_{a}") / F.col("n") - F.col(f"m_{a}") * F.col(f"m_{b}")) * scale
-            if a == b:
-                cov = F.greatest(cov, F.lit(0.0)) + FEATURES[a] ** 2
+            cov = F.col(f"c_{b}_{a}")
             for c in names[:j]:
                 cov = cov - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
             floor = F.lit((FEATURES[a] / 10) ** 2)
@@ -135,6 +149,23 @@ def _estimate(sums: DataFrame, cell: list[str], names: list[str], scale: float)
                       *[f"l_{a}_{b}" for j, b in enumerate(names) for a in names[j:]])
 
 
+def _blended(own: DataFrame, wider: DataFrame, on: list[str], names: list[str], half_rows: int) -> DataFrame:
+    """``own`` estimates mixed with those of the ``wider`` cells that hold them.
+
+    A cell of ``n`` documents weighs ``n / (n + half_rows)``.  Centre and covariance are those
+    of the mixture, so a source far from its language widens its limits towards it.
+    """
+    values = [f"m_{a}" for a in names] + [f"c_{a}_{b}" for a, b in _pairs(names)]
+    both = own.join(wider.select(*on, *[F.col(v).alias(f"w_{v}") for v in values]), on) if on else own.crossJoin(
+        wider.select(*[F.col(v).alias(f"w_{v}") for v in values]))
+    share = F.col("n_all") / (F.col("n_all") + half_rows)
+    mixed = lambda v: share * F.col(v) + (1 - share) * F.col(f"w_{v}")
+    apart = lambda a: F.col(f"m_{a}") - F.col(f"w_m_{a}")
+    return both.select(*[c for c in own.columns if c not in values], *[mixed(f"m_{a}").alias(f"m_{a}") for a in names],
+                       *[(mixed(f"c_{a}_{b}") + share * (1 - share) * apart(a) * apart(b)).alias(f"c_{a}_{b}")
+                         for a, b in _pairs(names)])
+
+
 def _with_distance(rows: DataFrame, estimate: DataFrame, cell: list[str], names: list[str]) -> DataFrame:
     """``rows`` with the squared Mahalanobis distance ``d2`` from their cell's centre."""
     out = rows.join(estimate, cell, "left")
@@ -148,63 +179,67 @@ def _with_distance(rows: DataFrame, estimate: DataFrame, cell: list[str], names:
 
 
 def robust_estimates(rows: DataFrame, cell: list[str], names: list[str]) -> DataFrame:
-    """Minimum-covariance-determinant centre and spread of every cell.
+    """Minimum-covariance-determinant centre and covariance of every cell, as by :func:`_estimate`.
 
     Starts from medians and the statistics' floors.  Each concentration step keeps the
     :data:`CORE` share of documents nearest to the present centre and estimates anew, which
     never increases the determinant.
     """
     start = rows.groupBy(*cell).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names])
-    estimate = start.select(*cell, *[f"m_{a}" for a in names], *[
-        F.lit(FEATURES[a] if a == b else 0.0).alias(f"l_{a}_{b}") for j, b in enumerate(names) for a in names[j:]])
+    # Read from files, its size is known to be small, so the documents are not shuffled to it.
+    factors = stored(start.select(*cell, *[f"m_{a}" for a in names], *[
+        F.lit(FEATURES[a] if a == b else 0.0).alias(f"l_{a}_{b}") for j, b in enumerate(names) for a in names[j:]]), "start")
     p = len(names)
     # Variance lost by cutting a normal distribution to its core.
     scale = CORE / chi2_cdf(chi2_quantile(CORE, p), p + 2)
     nearer = Window.partitionBy(*cell).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     for _ in range(STEPS):
-        binned = _with_distance(rows, estimate, cell, names).withColumn(
+        binned = _with_distance(rows, factors, cell, names).withColumn(
             "bin", F.floor(F.log(F.col("d2") + 1e-3) * BINS).cast("int"))
         sums = (binned.groupBy(*cell, "bin").agg(*_moments(names))
                 .withColumn("_nearer", F.coalesce(F.sum("n").over(nearer), F.lit(0)))
                 .withColumn("_all", F.sum("n").over(Window.partitionBy(*cell)))
                 .where(F.col("_nearer") < CORE * F.col("_all"))
-                .groupBy(*cell).agg(*_moments(names, F.col("n"))))
+                .groupBy(*cell).agg(*_moments(names, F.col("n")), F.max("_all").alias("n_all")))
         estimate = stored(_estimate(sums, cell, names, scale), "estimate")
+        factors = _factored(estimate, cell, names)
     return estimate
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          source_col: str = "source", confidence: float = 0.999, least_rows: int = 200) -> DataFrame:
-    """``(id_col, STATS, n_capitals, base_failed, distance, kept)`` for every row.
+          source_col: str = "source", confidence: float = 0.999, half_rows: int = 100,
+          keep: list[str] | None = None) -> DataFrame:
+    """``(keep, STATS, n_capitals, base_failed, distance, kept)`` for every row; ``keep``
+    names columns of ``docs``, by default ``id_col`` alone.
 
     ``base_failed`` marks texts of fewer than 50 words or with over half of their words in
     repeated windows; they are rejected and take no part in the estimates.  Of the others a
     row is kept when its distance is within the ``confidence`` quantile.  Null languages and
-    sources form groups of their own.  Groups of fewer than ``least_rows`` documents are
-    too small for an estimate: the documents of all such sources of a language share one,
-    and if those are too few as well, those of all languages do.
+    sources form groups of their own.  With ``half_rows`` documents, a source's own estimate
+    weighs as much as its language's.
     """
     names = list(FEATURES)
-    stats = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"),
+    keep = keep or [id_col]
+    stats = docs.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)],
+                        F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"),
                         F.coalesce(F.col(source_col), F.lit("")).alias("_source"),
-                        document_statistics(F.col(text_col)).alias("_s")).select("_id", "_lang", "_source", "_s.*")
+                        document_statistics(F.col(text_col)).alias("_s")).select("*", "_s.*").drop("_s")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(stats.withColumn("base_failed", failed).select("*", *[
         c.alias(name) for name, c in _features().items()]), "statistics")
 
-    sizes = rows.where(~F.col("base_failed")).groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n"))
-    small = F.when(F.col("_n") < least_rows, F.col("_n")).otherwise(0)
-    rest = F.sum(small).over(Window.partitionBy("_lang"))
-    cells = sizes.select("_lang", "_source", F.when(F.col("_n") >= least_rows, F.struct("_lang", "_source"))
-                         .when(rest >= least_rows, F.struct("_lang", F.lit("*").alias("_source")))
-                         .otherwise(F.struct(F.lit("*").alias("_lang"), F.lit("*").alias("_source"))).alias("_to"))
-    cells = stored(cells.select("_lang", "_source", F.col("_to._lang").alias("cell_lang"),
-                                F.col("_to._source").alias("cell_source")), "cells")
-    placed = stored(rows.join(cells, ["_lang", "_source"], "left"), "placed")
-    cell = ["cell_lang", "cell_source"]
-    estimates = robust_estimates(placed.where(~F.col("base_failed")), cell, names)
-    limit = chi2_quantile(confidence, len(names))
-    far = _with_distance(placed, estimates, cell, names)
-    within = F.coalesce(F.col("d2") <= limit, F.lit(False))
-    return far.select(F.col("_id").alias(id_col), *STATS, "n_capitals", "base_failed",
+    # Every document counts for the corpus, its language, and its language and source.
+    level = lambda n, lang, source: F.struct(F.lit(n).alias("_level"), lang.alias("_lang"), source.alias("_source"))
+    levels = F.array(level(0, F.lit(""), F.lit("")), level(1, F.col("_lang"), F.lit("")),
+                     level(2, F.col("_lang"), F.col("_source")))
+    placed = stored(rows.where(~F.col("base_failed")).select(F.explode(levels).alias("_c"), *names)
+                    .select("_c.*", *names), "placed")
+    estimates = robust_estimates(placed, ["_level", "_lang", "_source"], names)
+    corpus, languages, sources = (estimates.where(F.col("_level") == n).drop("_level") for n in range(3))
+    languages = _blended(languages.drop("_source"), corpus, [], names, half_rows)
+    sources = _blended(sources, languages, ["_lang"], names, half_rows)
+    cell = ["_lang", "_source"]
+    far = _with_distance(rows, stored(_factored(sources, cell, names), "limits"), cell, names)
+    within = F.coalesce(F.col("d2") <= chi2_quantile(confidence, len(names)), F.lit(False))
+    return far.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keep)], *STATS, "n_capitals", "base_failed",
                       F.sqrt("d2").alias("distance"), (~F.col("base_failed") & within).alias("kept"))
