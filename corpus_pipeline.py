@@ -17,22 +17,32 @@ from quarry.tables import read_table
 
 def keep_regular(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    verdicts = quality_rules.judge(docs)
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return quality_rules.judge(docs, keep=docs.columns).where("kept").select(*docs.columns)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language or undecided between two."""
+    """Drop documents in no language or undecided between two.
+
+    Without labels there is nothing to tell languages by, and all documents stay.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs
     found = language.identify(docs, model, keep=docs.columns)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Rows are numbered first, so a repeated row is one more copy and a null id, which comes
+    after all others, is no loss.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    numbered = stored(docs.withColumn("_key", key), "numbered")
+    groups = simhash.near_duplicates(numbered, "_key")
+    first = groups.where(F.col("_key") == F.col("component_id")).select(F.col("_key.row").alias("_row"))
+    return numbered.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -117,3 +117,15 @@ def test_pipeline_of_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_pipeline_keeps_rows_without_id_or_label_and_one_of_each_copy(spark):
+    draw = np.random.default_rng(4)
+    words = "".join(chr(97 + i) for i in range(26))
+    texts = [" ".join("".join(draw.choice(list(words), 5)) for _ in range(80)) for _ in range(12)]
+    rows = [(None if i < 3 else i, t, None, "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + [rows[0], rows[5], rows[5]],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+    assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
