@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm import (boosted_trees, cross_polytope, language, lattice_score, main_text, packing, quality_rules,
-                        secrets, simhash, transducer)
+from quarry.llm import (boosted_trees, byte_pairs, cross_polytope, language, lattice_score, main_text, packing,
+                        quality_rules, secrets, simhash, transducer)
 from quarry.tables import read_table
 
 
@@ -98,3 +98,13 @@ def packed(docs: DataFrame) -> DataFrame:
     """Places of all pieces of ``docs`` with a checksum of their token ids."""
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    model = tokenizer_file("byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(read_table(spark, folder, "documents"), model)
+    digests = encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    decoded = byte_pairs.decode_ids(digests, model, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
