@@ -79,7 +79,7 @@ class BytePairs:
         self.automaton.make_automaton()
 
         self.compatible = Remembered(lambda pair: self.stay_apart(*pair))
-        self.words = Remembered(self.encode_word)
+        self.words = Remembered(self.encode_word, 300_000)
         pieces = [text[i].encode("latin-1") if i in text else b"" for i in range(size)]
         for content, i in self.special.items():
             pieces[i] = content.encode()
