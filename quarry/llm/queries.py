@@ -1,8 +1,8 @@
 """The operators applied to the tables of a folder, with their production settings.
 
-Each function takes a session and the folder of ``documents``, ``pages``, ``labels`` and
-``embeddings``, works on a whole table, and returns one row per document, page, vector or
-piece.  Tokenizer files come from the folder named by ``TOKENIZER_DIR``.
+Each function takes a session and the folder of ``documents``, ``pages``, ``labels``,
+``embeddings`` and ``benchmark`` and works on a whole table.  Tokenizer files come from the
+folder named by ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import (boosted_trees, byte_pairs, cross_polytope, language, lattice_score, main_text, packing,
-                        quality_rules, secrets, simhash, transducer)
+                        quality_rules, ranked_search, secrets, simhash, transducer)
 from quarry.tables import read_table
 
 
@@ -100,6 +100,11 @@ def packed(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
     model = tokenizer_file("byte_bpe_50k.json")
