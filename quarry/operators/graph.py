@@ -203,6 +203,11 @@ def directed_triangle_count(edges: DataFrame) -> DataFrame:
         F.expr("(cycle_walks + loop_walks) div 3").cast("bigint").alias("n_triangles"))
 
 
+def directed_links(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different nodes: ``(src, dst)``."""
+    return edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+
+
 def undirected_links(edges: DataFrame) -> DataFrame:
     """Distinct unordered pairs of distinct linked nodes: ``(u, v)`` with ``u < v``."""
     return (edges.where(F.col("src") != F.col("dst"))
@@ -286,7 +291,7 @@ def approx_undirected_triangle_count(edges: DataFrame, keep: float = 0.9,
 
 def two_way_link_share(edges: DataFrame) -> DataFrame:
     """Distinct links ``src != dst``, those whose reverse is also a link, and their share."""
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    links = directed_links(edges)
     reverse = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     flagged = links.join(reverse.withColumn("_back", F.lit(True)), ["src", "dst"], "left")
     return flagged.agg(F.count(F.lit(1)).alias("n_links"),
