@@ -38,3 +38,15 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     row = frames[0].sparkSession.range(1).select(*packed)
     return row.select(*[F.col(f"_part{i}").getField(c).alias(c)
                         for i, df in enumerate(frames) for c in df.columns])
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, weight: str, hot: int = 1000) -> DataFrame:
+    """``rows`` joined by ``key`` with ``table``, which has one row for each key.
+
+    The ``hot`` keys with the largest ``weight``, their number of rows, are broadcast, so their
+    rows stay where they are.  No other key can hold more than one in ``hot`` of all rows, and
+    those are joined as usual.  ``weight`` is not returned.
+    """
+    top = table.orderBy(F.desc(weight), key).limit(hot)
+    rest = rows.join(F.broadcast(top.select(key)), key, "left_anti").join(table, key)
+    return rows.join(F.broadcast(top), key).unionByName(rest).drop(weight)

@@ -109,7 +109,7 @@ def second_level_managers(emp: DataFrame, distinct_names: bool = True) -> DataFr
 
     ``distinct_names=False`` returns one row per qualifying employee instead.
     """
-    middle = middle_managers(emp).select(F.col("mgr").alias("_m"))
+    middle = middle_managers(emp).select(F.col("mgr").alias("_m")).distinct()
     qualifying = employees(emp.select("empno", "ename"))
     out = qualifying.join(middle, qualifying["empno"] == middle["_m"], "left_semi").select("ename")
     return out.distinct() if distinct_names else out
@@ -324,3 +324,35 @@ def approx_salary_quartiles_by_dept(emp: DataFrame, accuracy: int = 10_000) -> D
                     F.col("_q")[0].cast("float").alias("q1"),
                     F.col("_q")[1].cast("float").alias("median"),
                     F.col("_q")[2].cast("float").alias("q3")))
+
+
+def dept_medians(staff: DataFrame) -> DataFrame:
+    """``(deptno, dept_median)``: the exact middle of each department's known salaries, the mean
+    of the middle two for an even number.
+
+    Salaries are counted first, so a huge department reaches its task as one row for each
+    different salary; the middle is where the running count passes half.
+    """
+    counts = staff.where(F.col("sal").isNotNull()).groupBy("deptno", "sal").agg(F.count(F.lit(1)).alias("n"))
+    dept = Window.partitionBy("deptno")
+    upto = F.sum("n").over(dept.orderBy("sal"))
+    ranked = counts.select("deptno", "sal", (upto - F.col("n")).alias("before"), upto.alias("upto"), F.sum("n").over(dept).alias("all"))
+    # Ranks of the middle two from 0 on; the same one for an odd number.
+    middle = lambda rank: F.max(F.when((F.col("before") <= rank) & (rank < F.col("upto")), F.col("sal").cast("double")))
+    low, high = F.floor((F.col("all") - 1) / 2), F.floor(F.col("all") / 2)
+    return ranked.groupBy("deptno").agg(((middle(low) + middle(high)) / 2).alias("dept_median"))
+
+
+def pay_review(emp: DataFrame) -> DataFrame:
+    """Every employee's salary against the department's median and the manager's salary:
+    ``(empno, deptno, sal, dept_median, pay_ratio, mgr_sal, above_manager)``.
+
+    A null department is one of its own.  Values that a missing salary, manager or median leaves
+    open are null.
+    """
+    staff = employees(emp.select("empno", "mgr", "sal", "deptno"))
+    medians = dept_medians(staff).withColumnRenamed("deptno", "_dept")
+    managers = staff.select(F.col("empno").alias("mgr"), F.col("sal").alias("mgr_sal"))
+    return (staff.join(medians, F.col("deptno").eqNullSafe(F.col("_dept")), "left").join(managers, "mgr", "left")
+            .select("empno", "deptno", "sal", "dept_median", F.try_divide(F.col("sal").cast("double"), "dept_median").alias("pay_ratio"),
+                    "mgr_sal", (F.col("sal") > F.col("mgr_sal")).alias("above_manager")))

@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as ops
+from quarry.operators import network
 from quarry.sources.delimited import scan_edge_list
 from quarry.tables import read_table
 
@@ -36,6 +37,21 @@ def edge_list_load(spark: SparkSession, folder: str) -> DataFrame:
     return ops.clean_edges(raw)
 
 
+def routable_core(spark: SparkSession, folder: str) -> DataFrame:
+    """Which places traffic from the network's core can reach, and which can reach the core."""
+    return network.routable_core(_edges(spark, folder))
+
+
+def critical_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links whose closure cuts the network apart, and how many junctions each cuts off."""
+    return network.critical_links(_edges(spark, folder))
+
+
+def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Where traffic that follows the links at random gathers."""
+    return network.pagerank(_edges(spark, folder))
+
+
 def out_degree(spark, folder):
     return ops.out_degree(_edges(spark, folder))
 

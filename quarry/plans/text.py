@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import sketches
+from quarry.operators import sketches, word_stats
 from quarry.operators import text as ops
 from quarry.streaming import word_counts as streams
 from quarry.tables import read_table
@@ -79,6 +79,15 @@ def ngram_counts(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     return ops.ngram_counts(_lines(spark, folder).select("line"), n=n)
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that stand next to each other more often than chance."""
+    return word_stats.collocations(_lines(spark, folder))
+
+
+def trending_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per week, the words whose share of the text rose most clearly."""
+    return word_stats.trending_words(_lines(spark, folder), k=k)
+
 
 def approx_distinct_words(spark: SparkSession, folder: str, lg_k: int = 16) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words."""
@@ -163,3 +172,27 @@ LATE_LINES_BY_DAY_SQL = """SELECT CAST(timezone('UTC', written_at) AS DATE) AS d
        COUNT(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(written_at) > 86400000000) AS n_late,
        CAST(floor(MAX(epoch_us(arrived_at) - epoch_us(written_at)) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM corpus_lines GROUP BY 1"""
+
+COLLOCATIONS_SQL = r"""WITH w AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM corpus_lines),
+p AS (SELECT w[i] AS l, w[i + 1] AS r FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w)),
+c AS (SELECT l, r, COUNT(*) AS freq FROM p GROUP BY l, r),
+t AS (SELECT *, CAST(freq AS DOUBLE) AS k, CAST(SUM(freq) OVER (PARTITION BY l) AS DOUBLE) AS a,
+        CAST(SUM(freq) OVER (PARTITION BY r) AS DOUBLE) AS b, CAST(SUM(freq) OVER () AS DOUBLE) AS n FROM c),
+s AS (SELECT l, r, freq, 2 * (k * ln(k * n / (a * b))
+        + CASE WHEN a = k THEN 0 ELSE (a - k) * ln((a - k) / (a * (n - b) / n)) END
+        + CASE WHEN b = k THEN 0 ELSE (b - k) * ln((b - k) / ((n - a) * b / n)) END
+        + CASE WHEN n - a - b + k = 0 THEN 0 ELSE (n - a - b + k) * ln((n - a - b + k) / ((n - a) * (n - b) / n)) END) AS score
+      FROM t WHERE k > a * b / n)
+SELECT l AS left_word, r AS right_word, freq, score FROM s WHERE score >= 10.83"""
+
+TRENDING_WORDS_SQL = r"""WITH w AS (SELECT CAST(date_trunc('week', timezone('UTC', written_at)) AS DATE) AS week,
+    unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM corpus_lines),
+c AS (SELECT week, word, COUNT(*) AS f FROM w GROUP BY ALL),
+n AS (SELECT week, CAST(SUM(f) AS DOUBLE) AS n FROM c GROUP BY week),
+j AS (SELECT c.week, c.word, c.f AS f1, coalesce(b.f, 0) AS f0, n1.n AS n1, n0.n AS n0,
+        (c.f + coalesce(b.f, 0)) / (n1.n + n0.n) AS p
+      FROM c JOIN n n1 ON n1.week = c.week JOIN n n0 ON n0.week = c.week - 7
+      LEFT JOIN c b ON b.week = c.week - 7 AND b.word = c.word),
+r AS (SELECT *, (f1 / n1 - f0 / n0) / sqrt(p * (1 - p) * (1 / n1 + 1 / n0)) AS rise FROM j WHERE p < 1),
+k AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY rise DESC, word) AS rank FROM r WHERE rise > 0)
+SELECT week AS week_start, CAST(rank AS INTEGER) AS rank, word, f1 AS freq, f0 AS previous_freq, rise FROM k WHERE rank <= 10"""

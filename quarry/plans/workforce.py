@@ -54,6 +54,11 @@ FROM emp e JOIN dept d ON e.deptno = d.deptno"""
 GRADE_COUNTS_BY_CITY_SQL = """SELECT d.loc, s.grade, COUNT(*) AS headcount FROM emp e
 JOIN dept d ON e.deptno = d.deptno JOIN salgrade s ON s.losal < e.sal AND e.sal <= s.hisal
 GROUP BY d.loc, s.grade"""
+PAY_REVIEW_SQL = """WITH staff AS (SELECT DISTINCT empno, mgr, sal, deptno FROM emp),
+medians AS (SELECT deptno, median(CAST(sal AS DOUBLE)) AS dept_median FROM staff GROUP BY deptno)
+SELECT e.empno, e.deptno, e.sal, m.dept_median, CAST(e.sal AS DOUBLE) / nullif(m.dept_median, 0) AS pay_ratio,
+  b.sal AS mgr_sal, e.sal > b.sal AS above_manager
+FROM staff e LEFT JOIN medians m ON e.deptno IS NOT DISTINCT FROM m.deptno LEFT JOIN staff b ON b.empno = e.mgr"""
 DEPT_SALARY_STATS_SQL = """SELECT d.deptno, d.dname, d.loc, COUNT(e.deptno) AS headcount,
   SUM(CAST(e.sal AS DOUBLE)) AS total_sal, AVG(CAST(e.sal AS DOUBLE)) AS avg_sal,
   MIN(e.sal) AS min_sal, MAX(e.sal) AS max_sal
@@ -159,6 +164,12 @@ def grade_counts_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return ops.grade_counts_by_city(emp, dept, salgrade)
 
 
+def pay_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every salary against the department's median and the manager's salary."""
+    (emp,) = _tables(spark, folder, "emp")
+    return ops.pay_review(emp)
+
+
 def run_emp_validation(spark: SparkSession, emp: DataFrame, dept: DataFrame,
                        clean_path: str, quarantine_path: str) -> DataFrame:
     """Write good emp rows to ``clean_path`` and bad ones with a reason to

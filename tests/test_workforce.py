@@ -21,6 +21,7 @@ TABLE_QUERIES = [
     (plans.emp_validated_load, plans.EMP_VALIDATED_LOAD_SQL),
     (plans.management_chain, plans.MANAGEMENT_CHAIN_SQL),
     (plans.reports_count, plans.REPORTS_COUNT_SQL),
+    (plans.pay_review, plans.PAY_REVIEW_SQL),
 ]
 
 
