@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators import clustering as ops
+from quarry.operators import density
 from quarry.session import scratch_path
 from quarry.sources import points as src
 from quarry.tables import read_table
@@ -94,6 +95,11 @@ def kmeans_membership(spark: SparkSession, folder: str, k: int = 3, tol: float =
     return ops.kmeans_membership(_points(spark, folder), k, tol, max_iter, seed)
 
 
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of densely packed points, however many there are, and the outliers."""
+    return density.density_clusters(_points(spark, folder))
+
+
 def kmeans_k_sweep(spark: SparkSession, folder: str, max_k: int = 8, tol: float = 1e-4, max_iter: int = 100,
                    seed: int = 42) -> DataFrame:
     """Clustering cost for k = 1..max_k, to choose k by the elbow of the curve."""
