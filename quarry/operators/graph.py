@@ -254,10 +254,18 @@ def list_triangles(links: DataFrame) -> DataFrame:
     Wedges are joined only along oriented links, which bounds the wedges at any
     node by about ``sqrt(2m)`` squared over its out-links (Suri and Vassilvitskii).
     """
+    return _closed(_wedges(links), links)
+
+
+def _wedges(links: DataFrame) -> DataFrame:
+    """``(s, t1, t2)``: pairs of links pointed away from the same node."""
     oriented = _oriented(links)
     o1 = oriented.select("s", F.col("t").alias("t1"))
     o2 = oriented.select("s", F.col("t").alias("t2"))
-    wedges = o1.join(o2, "s").where(F.col("t1") < F.col("t2"))
+    return o1.join(o2, "s").where(F.col("t1") < F.col("t2"))
+
+
+def _closed(wedges: DataFrame, links: DataFrame) -> DataFrame:
     return wedges.join(links, (F.col("t1") == F.col("u")) & (F.col("t2") == F.col("v")), "left_semi")
 
 
@@ -271,22 +279,19 @@ def undirected_triangle_count(edges: DataFrame) -> DataFrame:
     return count_triangles(undirected_links(edges))
 
 
-def approx_undirected_triangle_count(edges: DataFrame, keep: float = 0.9,
-                                     seed: int = 42) -> DataFrame:
-    """Estimate of :func:`undirected_triangle_count` from a sample of the links.
+def approx_undirected_triangle_count(edges: DataFrame, keep: float = 0.8, seed: int = 42) -> DataFrame:
+    """Estimate of :func:`undirected_triangle_count` from a sample of the wedges.
 
-    Each link is kept with probability ``keep`` by a seeded hash, so the sample is
-    the same on every run and partitioning; triangles of the sample are scaled by
-    ``1 / keep**3`` (Tsourakakis et al., KDD 2009).
+    A triangle has one wedge at its node of the lowest degree, so triangles are sampled one by
+    one, also where many share a link.  Each wedge is looked at with probability ``keep``, by
+    a seeded hash, so the sample is the same on every run and partitioning.
     """
     if not 0 < keep <= 1:
         raise ValueError("keep must be in (0, 1]")
     buckets = 1 << 20
     links = undirected_links(edges)
-    sample = links.where(
-        F.pmod(F.xxhash64(F.lit(seed), "u", "v"), F.lit(buckets)) < F.lit(int(keep * buckets)))
-    return count_triangles(sample).select(
-        F.round(F.col("n_triangles") / F.lit(keep ** 3)).cast("bigint").alias("n_triangles_est"))
+    sample = _wedges(links).where(F.pmod(F.xxhash64(F.lit(seed), "s", "t1", "t2"), F.lit(buckets)) < F.lit(int(keep * buckets)))
+    return _closed(sample, links).agg(F.round(F.count(F.lit(1)) / F.lit(keep)).cast("bigint").alias("n_triangles_est"))
 
 
 def two_way_link_share(edges: DataFrame) -> DataFrame:
@@ -390,33 +395,37 @@ def component_stats(edges: DataFrame) -> DataFrame:
             .orderBy(F.desc("n_nodes"), F.asc("component")))
 
 
-def hops_to_target(edges: DataFrame, target: str = "20000000001", stride: int = 8) -> DataFrame:
+def hops_to_target(edges: DataFrame, target: str = "20000000001", stride: int = 8, hub: int = 10_000) -> DataFrame:
     """Fewest edges from every node that can reach ``target`` along edge directions.
 
     Searches backwards from the target, ``stride`` hops per round.  The reversed links, with a
     step of no hops from each node to itself, stay cached in partitions by node, so a round
-    shuffles the nodes it finds and never the links.
+    shuffles the nodes it finds and never the links.  The links of a node with more than ``hub``
+    of them, such as a depot that a third of all roads enter, are spread over several partitions.
     """
     spark = edges.sparkSession
-    links = edges.where(F.col("src") != F.col("dst")).select(
-        F.col("dst").alias("node"), F.col("src").alias("next"), F.lit(1).alias("step")).distinct()
-    stay = node_set(edges).select("node", F.col("node").alias("next"), F.lit(0).alias("step"))
-    steps = (links.union(stay).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    frontier = reached = materialise(node_set(edges).where(F.col("node") == F.lit(target))
-                                     .select("node", F.lit(0).alias("hops")))
+    links = directed_links(edges).select(F.col("dst").alias("node"), F.col("src").alias("next"))
+    sizes = links.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / hub).cast("int").alias("parts"))
+    nodes = materialise(node_set(edges).join(sizes, "node", "left").select("node", F.coalesce("parts", F.lit(1)).alias("parts")))
+    onward = links.join(nodes, "node").select(
+        "node", F.pmod(F.xxhash64("next"), F.col("parts")).cast("int").alias("part"), "next", F.lit(1).alias("step"))
+    stay = nodes.select("node", F.lit(0).alias("part"), F.col("node").alias("next"), F.lit(0).alias("step"))
+    steps = (onward.union(stay).join(nodes.withColumnRenamed("node", "next"), "next")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node", "part").persist(StorageLevel.MEMORY_AND_DISK))
+    frontier = reached = materialise(nodes.where(F.col("node") == F.lit(target)).select("node", F.lit(0).alias("hops"), "parts"))
     hops = 0
     while not frontier.isEmpty():
         found = frontier
         for _ in range(stride):
-            found = (found.join(steps, "node").groupBy(F.col("next").alias("node"))
-                     .agg(F.min(F.col("hops") + F.col("step")).alias("hops")))
+            part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+            found = (found.select("node", "hops", part).join(steps, ["node", "part"]).groupBy(F.col("next").alias("node"))
+                     .agg(F.min(F.col("hops") + F.col("step")).alias("hops"), F.first("parts").alias("parts")))
         found = materialise(found.join(reached.select("node"), "node", "left_anti"))
         reached = materialise(reached.unionByName(found))
         hops += stride
         frontier = found.where(F.col("hops") == hops)
     steps.unpersist()
-    return reached
+    return reached.select("node", "hops")
 
 
 def approx_node_count(edges: DataFrame, lg_k: int = 16) -> DataFrame:

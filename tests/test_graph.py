@@ -144,3 +144,16 @@ def test_hops_on_a_long_road_with_a_short_cut_and_a_loop(spark):
     got = {r.node: r.hops for r in ops.hops_to_target(edges, "0").collect()}
     assert got == {str(i): i if i < 15 else i - 11 for i in range(21)}
     assert ops.hops_to_target(edges, "nowhere").count() == 0
+
+
+def test_triangles_that_share_a_link_are_estimated_within_a_tenth(spark):
+    edges = [("a", "b")] + [(end, f"{i}") for i in range(300) for end in "ab"]
+    frame = spark.createDataFrame(edges, "src string, dst string").cache()
+    found = [ops.approx_undirected_triangle_count(frame, seed=seed).first()[0] for seed in range(20)]
+    assert all(abs(n - 300) <= 40 for n in found) and len(set(found)) > 1
+
+
+def test_hops_past_a_hub_whose_links_are_spread(spark):
+    edges = [(f"{i}", "hub") for i in range(40)] + [("hub", "target"), ("far", "7"), ("target", "off")]
+    got = ops.hops_to_target(spark.createDataFrame(edges, "src string, dst string"), "target", stride=2, hub=6).collect()
+    assert {r["node"]: r["hops"] for r in got} == {"target": 0, "hub": 1, "far": 3, **{f"{i}": 2 for i in range(40)}}
