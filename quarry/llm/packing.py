@@ -44,10 +44,16 @@ def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    model = tokenizer.model
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
 
     def encode_word(word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # one piece for the model, with nothing else to normalise
+            lower = word.lower() if lowers else word
+            return words[lower] if lower != word else np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
         stem = word.rstrip(PUNCTUATION)
-        if stem != word and stem.isalpha():
+        # Some capitals become a letter and a mark, which would go with the punctuation.
+        if stem != word and stem.lower().isalpha():
             return words[stem] + words[word[len(stem):]]
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -256,16 +262,21 @@ def pack(pieces: DataFrame, key_cols: list[str], length_col: str = "length", cap
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 2048, end_id: int = 0) -> DataFrame:
+                   capacity: int = 2048, end_id: int = 0, result: Column | None = None) -> DataFrame:
     """Pieces of :func:`token_pieces` with ``sequence_id`` and ``offset``.
 
+    ``result`` is what to return of a piece in place of its ``ids``, such as a checksum of them;
+    the ids are then neither stored nor shuffled.
+
     Every row is packed, also those with a null or repeated id: rows are numbered when their
     pieces are stored.  The numbers depend on how the rows are partitioned, so they decide
     places only among rows that their ids do not tell apart.
     """
     numbered = docs.select(id_col, text_col, F.monotonically_increasing_id().alias("_row"))
-    pieces = stored(token_pieces(numbered, tokenizer_path, id_col, text_col, capacity, end_id, ["_row"]), "pieces")
+    made = token_pieces(numbered, tokenizer_path, id_col, text_col, capacity, end_id, ["_row"])
+    result = F.col("ids") if result is None else result
+    pieces = stored(made.select(id_col, "_row", "piece", "start", "length", result), "pieces")
     spread = F.xxhash64(id_col, "piece", F.when(F.col(id_col).isNull(), F.col("_row")))
     places = pack(pieces, [id_col, "piece", "_row"], "length", capacity, spread).drop("length", id_col)
     return pieces.join(places, ["_row", "piece"]).select(
-        id_col, "piece", "start", "length", "ids", "sequence_id", "offset")
+        id_col, "piece", "start", "length", pieces.columns[-1], "sequence_id", "offset")

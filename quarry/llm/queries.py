@@ -96,8 +96,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Places of all pieces of ``docs`` with a checksum of their token ids."""
-    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), result=F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
