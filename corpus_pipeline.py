@@ -15,9 +15,15 @@ from quarry.llm.rows import stored
 from quarry.tables import read_table
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row once more as one value, ``_document``, whose columns then cannot
+    clash with those that an operator adds."""
+    return docs.withColumn("_document", F.struct(*docs.columns))
+
+
 def keep_regular(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.judge(docs, keep=docs.columns).where("kept").select(*docs.columns)
+    return quality_rules.judge(_whole(docs), keep=["_document"]).where("kept").select("_document.*")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,8 +34,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     model = language.train(docs)
     if not model.languages:
         return docs
-    found = language.identify(docs, model, keep=docs.columns)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
+    found = language.identify(_whole(docs), model, keep=["_document"])
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select("_document.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,10 +45,10 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     after all others, is no loss.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    numbered = stored(docs.withColumn("_key", key), "numbered")
-    groups = simhash.near_duplicates(numbered, "_key")
+    numbered = stored(_whole(docs).select("_document", key.alias("_key")), "numbered")
+    groups = simhash.near_duplicates(numbered, "_key", "_document.text")
     first = groups.where(F.col("_key") == F.col("component_id")).select(F.col("_key.row").alias("_row"))
-    return numbered.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(*docs.columns)
+    return numbered.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select("_document.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
