@@ -129,3 +129,14 @@ def test_pipeline_keeps_rows_without_id_or_label_and_one_of_each_copy(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
     assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
+
+
+def test_pipeline_leaves_extra_columns_alone(spark, data_dir):
+    extra = ["kept", "n_words", "score", "lang_pred", "ambiguous", "_key", "spans", "distance", "component_id", "fingerprint"]
+    plain = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    docs = plain.withColumns({name: F.lit(name) for name in extra})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+        assert docs.columns == [*plain.columns, *extra]
+    assert docs.where(" AND ".join(f"{name} = '{name}'" for name in extra)).count() == docs.count() > 0
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() >= docs.count()
