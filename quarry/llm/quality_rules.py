@@ -196,7 +196,8 @@ def robust_estimates(rows: DataFrame, cell: list[str], names: list[str]) -> Data
     for _ in range(STEPS):
         binned = _with_distance(rows, factors, cell, names).withColumn(
             "bin", F.floor(F.log(F.col("d2") + 1e-3) * BINS).cast("int"))
-        sums = (binned.groupBy(*cell, "bin").agg(*_moments(names))
+        # Stored by cell and bin, so that no task has to add up all documents of a large cell.
+        sums = (stored(binned.groupBy(*cell, "bin").agg(*_moments(names)), "bins")
                 .withColumn("_nearer", F.coalesce(F.sum("n").over(nearer), F.lit(0)))
                 .withColumn("_all", F.sum("n").over(Window.partitionBy(*cell)))
                 .where(F.col("_nearer") < CORE * F.col("_all"))
