@@ -20,6 +20,7 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -36,7 +37,6 @@ class Transducer:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.longest = vocabulary.longest
         worst = min(vocabulary.scores.values(), default=0.0)
         self.unknown_weight = UNKNOWN_WEIGHT - worst
         self.weights = {p: 0.0 if vocabulary.merges else -s for p, s in vocabulary.scores.items()}
@@ -50,7 +50,14 @@ class Transducer:
         surface = {i: p.replace(MARK, " ").encode() for p, i in vocabulary.ids.items()}
         surface.update({i: bytes([b]) for b, i in vocabulary.bytes.items()})
         surface[vocabulary.unknown] = " ⁇ ".encode()
-        self.surface = surface
+        self.pieces = ahocorasick.Automaton()
+        for piece in self.weights:
+            self.pieces.add_word(piece, piece)
+        self.pieces.make_automaton()
+        size = max(surface) + 1
+        pieces = [surface.get(i, b"") for i in range(size)]
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours pair by pair: the best-scored piece first, the leftmost of equals."""
@@ -71,14 +78,15 @@ class Transducer:
         weights, fits, n = self.weights, self.fits, len(text)
         cost = [0.0] + [math.inf] * n
         last = [""] * (n + 1)
+        # The pieces that end at each place, the longest first; a character without one is unknown.
+        arriving: list[list[str]] = [[] for _ in range(n + 1)]
+        for at, piece in self.pieces.iter(text):
+            arriving[at + 1].append(piece)
         for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                weight = weights.get(piece)
-                if weight is None:
-                    if start < end - 1:
-                        continue
-                    weight = self.unknown_weight
+            if text[end - 1] not in weights:
+                arriving[end].append(text[end - 1])
+            for piece in arriving[end]:
+                start, weight = end - len(piece), weights.get(piece, self.unknown_weight)
                 if cost[start] + weight < cost[end] and (fits is None or start == 0 or fits(last[start], piece)):
                     cost[end], last[end] = cost[start] + weight, piece
                     if fits is not None:
@@ -108,7 +116,11 @@ class Transducer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; control pieces are silent."""
-        text = b"".join([self.surface.get(i, b"") for i in ids.tolist()]).decode("utf-8", "replace")
+        ids = ids[(ids >= 0) & (ids < len(self.offsets) - 1)]
+        ends = self.offsets[ids + 1]
+        sizes = ends - self.offsets[ids]
+        source = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        text = self.bytes[source].tobytes().decode("utf-8", "replace")
         return text[1:] if self.vocabulary.prefix and text.startswith(" ") else text
 
 
