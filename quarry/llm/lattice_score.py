@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
@@ -32,6 +32,27 @@ SHORT = 48
 TINY = 1e-250
 
 
+@dataclass
+class Beginnings:
+    """What was summed up for every beginning of the last word.
+
+    A word starts from what it shares with the one before, so sorted words take less time.
+    """
+    word: str = ""
+    reach: list[float] = field(default_factory=lambda: [1.0])
+    ends: list = field(default_factory=lambda: [[]])
+
+    def turn_to(self, word: str) -> None:
+        """Forget all that does not hold for ``word``."""
+        shared = 0
+        for old, new in zip(self.word, word):
+            if old != new:
+                break
+            shared += 1
+        self.word = word
+        del self.reach[shared + 1:], self.ends[shared + 1:]
+
+
 @dataclass(frozen=True)
 class Lattice:
     """Log weights of pieces; characters without a piece fall back to their bytes."""
@@ -42,11 +63,15 @@ class Lattice:
     def chances(self) -> dict[str, float]:
         return {piece: math.exp(weight) for piece, weight in self.weights.items()}
 
-    def arcs(self, word: str, weights: dict[str, float]) -> list[list[tuple[int, float, tuple[str, ...]]]]:
-        """For every end in ``word``, the pieces that end there: start, weight, pieces."""
+    def arcs(self, word: str, weights: dict[str, float],
+             ends: list | None = None) -> list[list[tuple[int, float, tuple[str, ...]]]]:
+        """For every end in ``word``, the pieces that end there: start, weight, pieces.
+
+        ``ends`` may hold those of a beginning of ``word``; it is then completed.
+        """
         longest = self.longest
-        ends: list = [[]]
-        for end in range(1, len(word) + 1):
+        ends = [[]] if ends is None else ends
+        for end in range(len(ends), len(word) + 1):
             found = [(start, weights[piece], (piece,)) for start in range(max(0, end - longest), end)
                      if (piece := word[start:end]) in weights]
             if word[end - 1] not in weights:
@@ -56,7 +81,7 @@ class Lattice:
             ends.append(found)
         return ends
 
-    def log_probability(self, word: str) -> float:
+    def log_probability(self, word: str, last: Beginnings | None = None) -> float:
         """Natural log of the probability of one word, its leading mark included.
 
         Probabilities of ordinary words are added up as they are; where they would become
@@ -65,8 +90,10 @@ class Lattice:
         word = MARK + word
         if len(word) <= SHORT:
             chances, longest = self.chances, self.longest
-            reach = [1.0]
-            for end in range(1, len(word) + 1):
+            last = last or Beginnings()
+            last.turn_to(word)
+            reach = last.reach
+            for end in range(len(reach), len(word) + 1):
                 total = 0.0
                 for start in range(max(0, end - longest), end):
                     piece = word[start:end]
@@ -88,24 +115,27 @@ class Lattice:
             reach.append(top + math.log(sum([math.exp(t - top) for t in terms])))
         return reach
 
-    def expected_pieces(self, word: str) -> dict[str, float]:
-        """How often each piece is expected in ``word``, over all its segmentations."""
+    def add_expected_pieces(self, word: str, n: int, used: dict[str, float], last: Beginnings | None = None) -> None:
+        """Add to ``used`` how often each piece is expected in ``n`` times ``word``, over all
+        its segmentations."""
         word = MARK + word
-        found: dict[str, float] = defaultdict(float)
         if len(word) <= SHORT:
-            ends = self.arcs(word, self.chances)
-            reach = [1.0]
-            for arcs in ends[1:]:
+            last = last or Beginnings()
+            last.turn_to(word)
+            ends, reach = self.arcs(word, self.chances, last.ends), last.reach
+            for arcs in ends[len(reach):]:
                 reach.append(sum([reach[start] * chance for start, chance, _ in arcs]))
             if reach[-1] > TINY:
-                rest = [0.0] * (len(ends) - 1) + [1 / reach[-1]]
+                rest = [0.0] * (len(ends) - 1) + [n / reach[-1]]
                 for end in range(len(ends) - 1, 0, -1):
                     after = rest[end]
-                    for start, chance, pieces in ends[end]:
-                        rest[start] += chance * after
-                        for piece in pieces:
-                            found[piece] += reach[start] * chance * after
-                return found
+                    if after:
+                        for start, chance, pieces in ends[end]:
+                            through = chance * after
+                            rest[start] += through
+                            for piece in pieces:
+                                used[piece] += reach[start] * through
+                return
         ends = self.arcs(word, self.weights)
         reach = self._log_reach(ends)
         rest = [-math.inf] * (len(ends) - 1) + [0.0]
@@ -115,8 +145,7 @@ class Lattice:
                 low, high = sorted((rest[start], after))
                 rest[start] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
                 for piece in pieces:
-                    found[piece] += math.exp(reach[start] + after - reach[-1])
-        return found
+                    used[piece] += n * math.exp(reach[start] + after - reach[-1])
 
 
 def vocabulary_lattice(vocabulary: Vocabulary) -> Lattice:
@@ -185,10 +214,10 @@ def learn_weights(words: DataFrame, n_texts: int, first: Lattice, smooth: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used: dict[str, float] = defaultdict(float)
+        last = Beginnings()
         for batch in batches:
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for piece, share in shared.value.expected_pieces(word.decode("utf-8", "replace")).items():
-                    used[piece] += n * share
+                shared.value.add_expected_pieces(word.decode("utf-8", "replace"), n, used, last)
         yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.string()), pa.array(used.values(), pa.float64())],
                                          names=["piece", "used"])
 
@@ -229,7 +258,7 @@ def score_texts(docs: DataFrame, model_path: str, training: Column, id_col: str
     only the others are joined with their scores, so the shuffle carries the rare words.
     """
     spark = docs.sparkSession
-    words = stored(count_words(docs, training, text_col), "words")
+    words = stored(count_words(docs, training, text_col).sortWithinPartitions("word"), "words")
     n_texts = docs.where(training).count()
     row = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     train_tokens, distinct = row["n"] + n_texts, row["v"] + (n_texts > 0)
@@ -238,7 +267,8 @@ def score_texts(docs: DataFrame, model_path: str, training: Column, id_col: str
     total = math.log10(train_tokens + distinct + 1)
 
     def word_scores() -> Callable[[bytes], tuple]:
-        return lambda word: (model.value.log_probability(word.decode("utf-8", "replace")) / LN10,)
+        last = Beginnings()
+        return lambda word: (model.value.log_probability(word.decode("utf-8", "replace"), last) / LN10,)
 
     scores = stored(map_rows(words, ["word"], "part double", word_scores, keep=["word", "n", "uses"])
                     .withColumn("base", F.log10(F.col("n") + 1) - total), "word-scores")

@@ -42,8 +42,21 @@ def test_all_segmentations_are_summed():
         return sum(math.exp(weights[text[:i]]) * total(text[i:]) for i in range(1, len(text) + 1) if text[:i] in weights) if text else 1.0
     assert math.isclose(lattice.log_probability("abab"), math.log(total("▁abab")))
     assert math.isclose(lattice.log_probability("ab" * 50), lattice._log_reach(lattice.arcs("▁" + "ab" * 50, weights))[-1])
-    pieces = lattice.expected_pieces("abab")
-    assert math.isclose(sum(n * len(p) for p, n in pieces.items()), 5)
+    pieces = Counter()
+    lattice.add_expected_pieces("abab", 3, pieces)
+    assert math.isclose(sum(n * len(p) for p, n in pieces.items()), 3 * 5)
+
+
+def test_words_that_start_from_the_last_one_score_the_same():
+    weights = {"▁": -1.0, "▁a": -2.0, "a": -1.5, "ab": -1.2, "b": -0.7, "▁ab": -3.0}
+    lattice = lattice_score.Lattice(weights, 3)
+    words = ["", "a", "ab", "aba", "abab", "abab", "abb", "ab" * 60, "b", "a", ""]
+    last, together, apart = lattice_score.Beginnings(), Counter(), Counter()
+    assert [lattice.log_probability(w, last) for w in words] == [lattice.log_probability(w) for w in words]
+    for word in words:
+        lattice.add_expected_pieces(word, 2, together, last)
+        lattice.add_expected_pieces(word, 2, apart)
+    assert together == apart
 
 
 def test_word_scores_match_brute_force(spark):
