@@ -42,6 +42,35 @@ def collocations(lines: DataFrame, col: str = "line", min_score: float = 10.83)
             .where(F.col("score") >= min_score))
 
 
+def next_words(lines: DataFrame, k: int = 3, col: str = "line", discount: float = 0.75) -> DataFrame:
+    """``(word, rank, next_word, probability)``: the ``k`` words most likely to follow each word
+    that another one follows, ties by word.
+
+    Each count of a pair gives up ``discount``; what a word saves that way is shared out by how
+    many different words each next word follows (Kneser and Ney's smoothing).  So a word never seen
+    after ``word`` can rank too, but only one of the ``k`` that follow the most different words:
+    no others are added to the pairs.
+    """
+    pairs = saved(pair_counts(lines, col))
+    n_pairs = pairs.count()
+    versatile = pairs.groupBy("right_word").count().orderBy(F.desc("count"), "right_word").limit(k).collect()
+    usual = F.array(*[F.lit(r["right_word"]) for r in versatile]).cast("array<string>")
+    unseen = pairs.select("left_word").distinct().select("left_word", F.explode(usual).alias("right_word"),
+                                                         F.lit(0).cast("bigint").alias("freq"))
+    pairs = saved(pairs.union(unseen).groupBy("left_word", "right_word").agg(F.sum("freq").alias("freq")))
+    seen = F.count_if(F.col("freq") > 0)
+    left = saved(pairs.groupBy("left_word").agg(F.sum("freq").alias("_total"), seen.alias("_rights"), F.count(F.lit(1)).alias("n_rows")))
+    right = saved(pairs.groupBy("right_word").agg(seen.alias("_lefts"), F.count(F.lit(1)).alias("n_rows")))
+    pairs = join_spread(join_spread(pairs, left, "left_word", "n_rows"), right, "right_word", "n_rows")
+    d = F.lit(float(discount))
+    chance = (F.greatest(F.col("freq") - d, F.lit(0.0)) / F.col("_total")
+              + d * F.col("_rights") / F.col("_total") * F.col("_lefts") / F.lit(float(n_pairs or 1)))
+    best = Window.partitionBy("word").orderBy(F.desc("probability"), "next_word")
+    return (pairs.select(F.col("left_word").alias("word"), F.col("right_word").alias("next_word"), chance.alias("probability"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("word", "rank", "next_word", "probability"))
+
+
 def trending_words(lines: DataFrame, k: int = 10, col: str = "line", time_col: str = "written_at") -> DataFrame:
     """``(week_start, rank, word, freq, previous_freq, rise)``: the ``k`` words of each week whose
     share of all words rose most clearly against the week before, ties by word.

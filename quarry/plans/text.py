@@ -84,6 +84,11 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
     return word_stats.collocations(_lines(spark, folder))
 
 
+def next_words(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For each word, the words most likely to follow it, to suggest while typing."""
+    return word_stats.next_words(_lines(spark, folder), k)
+
+
 def trending_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per week, the words whose share of the text rose most clearly."""
     return word_stats.trending_words(_lines(spark, folder), k=k)
@@ -185,6 +190,18 @@ s AS (SELECT l, r, freq, 2 * (k * ln(k * n / (a * b))
       FROM t WHERE k > a * b / n)
 SELECT l AS left_word, r AS right_word, freq, score FROM s WHERE score >= 10.83"""
 
+NEXT_WORDS_SQL = r"""WITH w AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM corpus_lines),
+p AS (SELECT w[i] AS v, w[i + 1] AS w FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w)),
+c AS (SELECT v, w, COUNT(*) AS c FROM p GROUP BY v, w),
+a AS (SELECT v, CAST(SUM(c) AS DOUBLE) AS total, COUNT(*) AS r FROM c GROUP BY v),
+b AS (SELECT w, COUNT(*) AS l FROM c GROUP BY w),
+both_ AS (SELECT v, w, c FROM c UNION ALL SELECT v, w, 0 FROM a, (SELECT w FROM b ORDER BY l DESC, w LIMIT 3)),
+s AS (SELECT v, w, greatest(SUM(c) - 0.75::DOUBLE, 0) / any_value(total)
+        + 0.75::DOUBLE * any_value(r) / any_value(total) * any_value(l) / (SELECT COUNT(*) FROM c)::DOUBLE AS p
+      FROM both_ JOIN a USING (v) JOIN b USING (w) GROUP BY v, w),
+k AS (SELECT *, row_number() OVER (PARTITION BY v ORDER BY p DESC, w) AS rank FROM s)
+SELECT v AS word, CAST(rank AS INTEGER) AS rank, w AS next_word, p AS probability FROM k WHERE rank <= 3"""
+
 TRENDING_WORDS_SQL = r"""WITH w AS (SELECT CAST(date_trunc('week', timezone('UTC', written_at)) AS DATE) AS week,
     unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM corpus_lines),
 c AS (SELECT week, word, COUNT(*) AS f FROM w GROUP BY ALL),

@@ -1,6 +1,8 @@
 """Phrases and trends against their reference SQL, and on small made-up texts."""
 
 import datetime
+import math
+from collections import Counter
 
 import pytest
 
@@ -12,13 +14,30 @@ from oracle import assert_same
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query,sql", [(plans.collocations, plans.COLLOCATIONS_SQL), (plans.trending_words, plans.TRENDING_WORDS_SQL)],
-                         ids=["collocations", "trends"])
+@pytest.mark.parametrize("query,sql", [(plans.collocations, plans.COLLOCATIONS_SQL), (plans.trending_words, plans.TRENDING_WORDS_SQL),
+                                       (plans.next_words, plans.NEXT_WORDS_SQL)],
+                         ids=["collocations", "trends", "next words"])
 def test_matches_reference_sql(spark, data_dir, name, query, sql):
     folder = f"{data_dir}/{name}"
     assert_same(query(spark, folder), folder, sql, rel=1e-6)
 
 
+def test_next_words_match_all_pairs_of_words(spark):
+    texts = ["the cat sat on the mat", "the dog sat", "a cat on a mat on the dog", None, "", "alone", "a a a", "the cat sat"]
+    pairs = Counter(p for t in texts for p in zip((t or "").split(), (t or "").split()[1:]))
+    rights = sorted({w for _, w in pairs})
+    want = []
+    for v in {v for v, _ in pairs}:
+        total, r = sum(n for p, n in pairs.items() if p[0] == v), sum(p[0] == v for p in pairs)
+        chance = {w: max(pairs[v, w] - 0.75, 0) / total + 0.75 * r / total * sum(p[1] == w for p in pairs) / len(pairs)
+                  for w in rights}
+        assert math.isclose(sum(chance.values()), 1)
+        want += [(v, i + 1, w) for i, w in enumerate(sorted(rights, key=lambda w: (-chance[w], w))[:3])]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert sorted(tuple(r)[:3] for r in word_stats.next_words(lines).collect()) == sorted(want)
+    assert word_stats.next_words(lines.limit(0)).collect() == []
+
+
 def test_weeks_without_a_week_before_have_no_trends(spark):
     day = lambda d: datetime.datetime(2026, 1, d, 12, tzinfo=datetime.timezone.utc)
     # Mondays: 5, 12, 19 and 26 January; nothing was written in the week of the 19th.
