@@ -2,11 +2,10 @@
 
 Points are rows ``(point_id, x, y)``; coordinates may be any fixed list of double
 columns (``coords``).  Centroids are small: a list of ``(cid, [coordinates])``
-pairs kept on the driver and inlined into each pass as literals, so assignment is
-a narrow projection inside whole-stage codegen and never a join or a shuffle of
-points.  Every update is one aggregation keyed by ``cid`` whose partial (map-side)
-aggregation leaves at most k rows per partition, however lopsided the clusters
-are; only those k rows per model reach the driver.
+pairs kept on the driver and sent along with each pass, so assignment is never a
+join or a shuffle of points.  Every update is one scan in which each task adds up its
+own points, which leaves at most k rows per partition, however lopsided the clusters
+are; only k rows per model reach the driver.
 
 Assignment rule: a point goes to its nearest centroid by Euclidean distance; on
 equal distance the higher ``cid`` wins.  An empty cluster keeps its centroid.
@@ -18,6 +17,8 @@ import logging
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -149,17 +150,33 @@ def _seed_centroids(points: DataFrame, k: int, seed: int, coords: Sequence[str])
 def _update_all(points: DataFrame, models: dict[int, Centroids], coords: Sequence[str]) -> dict:
     """One pass over the points updating every model at once.
 
-    Each point emits one ``(model, cid)`` row per model; the aggregation keyed by
-    ``(model, cid)`` combines map-side, so a pass costs one scan and a shuffle of at
-    most (models x k) rows per partition.
+    Each task adds up its own points batch by batch, with the distances of a whole batch as
+    one array, and emits one row per model and non-empty cluster.  So a pass costs one scan and
+    a shuffle of at most (models x k) rows per partition.
     """
-    tags = ", ".join(f"named_struct('model', {int(m)}, 'cid', CAST(-({nearest_sql(c, coords)}).neg_cid AS INT))"
-                     for m, c in models.items())
-    sums = (points.select(F.expr(f"inline(array({tags}))"), *coords)
-            .groupBy("model", "cid")
-            .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in coords])
-            .collect())
-    return {(r["model"], r["cid"]): (r["n"], [r[c] for c in coords]) for r in sums}
+    names = list(coords)
+    # Higher cids first: the first of equal distances wins.
+    ordered = {m: sorted(c, key=lambda centroid: -centroid[0]) for m, c in models.items()}
+
+    def partial_sums(batches):
+        sums = {m: np.zeros((len(c), 1 + len(names))) for m, c in ordered.items()}
+        for batch in batches:
+            values = [batch.column(name).to_numpy(zero_copy_only=False) for name in names]
+            for m, centroids in ordered.items():
+                distances = np.stack([np.sqrt(sum((v - p) * (v - p) for v, p in zip(values, pos)))
+                                      for _, pos in centroids])
+                best = distances.argmin(axis=0)
+                for i, weights in enumerate([None, *values]):
+                    sums[m][:, i] += np.bincount(best, weights, len(centroids))
+        rows = [(m, cid, int(row[0]), *row[1:].tolist()) for m, centroids in ordered.items()
+                for (cid, _), row in zip(centroids, sums[m]) if row[0]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["model", "cid", "n", *names])
+
+    schema = ", ".join(["model BIGINT, cid BIGINT, n BIGINT", *[f"`{c}` DOUBLE" for c in names]])
+    sums = (points.select(*names).mapInArrow(partial_sums, schema).groupBy("model", "cid")
+            .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names]).collect())
+    return {(r["model"], r["cid"]): (r["n"], [r[c] / r["n"] for c in names]) for r in sums}
 
 
 def _moved(a: Sequence[float], b: Sequence[float]) -> float:
@@ -246,7 +263,9 @@ def kmeans_k_sweep(points: DataFrame, ks: Sequence[int] = tuple(range(1, 9)), to
     All fits run in lockstep, so each update pass scans the points once for every k.
     """
     pts = prepare_points(points, coords)
-    starts = {k: _seed_centroids(pts, k, seed, coords) for k in ks}
+    # The seeds of a smaller k are the first ones of a larger k.
+    seeds = _seed_centroids(pts, max(ks), seed, coords)
+    starts = {k: seeds[:k] for k in ks}
     fits = lloyd(pts, starts, tol, max_iter, coords)
     costs = ", ".join(f"named_struct('k', {int(k)}, 'd', ({nearest_sql(fits[k][0], coords)}).distance)"
                       for k in ks)

@@ -93,6 +93,17 @@ def test_k_sweep_matches_single_fits(spark, sf001):
     assert sweep[1]["cost"] >= sweep[2]["cost"] >= sweep[4]["cost"]
 
 
+def test_sweep_picks_seeds_once_and_keeps_ties(spark, monkeypatch):
+    picked, pick = [], ops._seed_centroids
+    monkeypatch.setattr(ops, "_seed_centroids", lambda *args: picked.append(args[1]) or pick(*args))
+    points = spark.createDataFrame([(i, float(i % 7), float(i % 5)) for i in range(70)], "point_id BIGINT, x DOUBLE, y DOUBLE")
+    assert {r["k"] for r in ops.kmeans_k_sweep(points, (1, 2, 3)).collect()} == {1, 2, 3}
+    assert picked == [3]
+    middle = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 2.0)], "point_id BIGINT, x DOUBLE, y DOUBLE")
+    sums = ops._update_all(middle, {2: [(0, [-1.0, 0.0]), (1, [1.0, 0.0])], 1: [(0, [5.0, 5.0])]}, ops.COORDS)
+    assert sums == {(2, 1): (2, [0.0, 1.0]), (1, 0): (2, [0.0, 1.0])}
+
+
 def test_seeds_do_not_depend_on_partitioning(spark, sf001):
     points = src.valid_points(spark.read.parquet(f"{sf001}/point_lines.parquet"))
     one = ops.kmeans_seeds(points.coalesce(1), k=5, seed=7).collect()
