@@ -55,12 +55,18 @@ def line_term_counts(df: DataFrame, col: str = "line",
                      keys: Sequence[str] = ("line_id",)) -> DataFrame:
     """Occurrences of each word within each line: ``(*keys, word, freq)``.
 
-    The keys must identify a line.  All words of a line sit in one task, so the
-    partial aggregation already yields the final per-line counts and the shuffle
-    moves only result-sized data.
+    The keys must identify a line.  Each line is counted where it stands: its words are sorted,
+    and equal ones form a run.  So nothing is shuffled, and a task never holds more than one
+    line's words.
     """
-    return (tokens(df, col, keys).groupBy(*keys, "word")
-            .agg(F.count(F.lit(1)).alias("freq")))
+    words, starts = F.col("_words"), F.col("_starts")
+    places = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1))
+    run = lambda start, i: F.struct(
+        F.get(words, start).alias("word"),
+        (F.coalesce(F.get(starts, i + 1), F.size(words)) - start).cast("bigint").alias("freq"))
+    return (df.select(*_keys(keys), F.sort_array(word_array(F.col(col))).alias("_words"))
+            .withColumn("_starts", F.filter(places, lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1))))
+            .select(*_keys(keys), F.inline_outer(F.transform(starts, run))).where("word IS NOT NULL"))
 
 
 def merge_term_counts(counts: DataFrame, key: str = "word", freq: str = "freq") -> DataFrame:

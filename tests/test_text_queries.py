@@ -2,6 +2,7 @@
 
 import pytest
 
+from quarry.operators import text as ops
 from quarry.plans import text as plans
 
 from oracle import assert_same
@@ -37,3 +38,10 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, query, sql):
 def test_tf_idf_on_odd_rows(spark, data_dir):
     odd = f"{data_dir}/odd"
     assert_same(plans.tf_idf_by_file(spark, odd), odd, plans.TF_IDF_BY_FILE_SQL)
+
+
+def test_lines_are_counted_without_a_shuffle(spark):
+    lines = spark.createDataFrame([(1, "b a b  a b"), (2, ""), (3, None), (4, "x")], "line_id BIGINT, line STRING")
+    counts = ops.line_term_counts(lines)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 2), (1, "b", 3), (4, "x", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
