@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StringType
 
-from quarry.operators.iterate import materialise
+from quarry.operators.iterate import materialise, saved
 from quarry.operators.joins import side_by_side
 
 
@@ -311,28 +312,54 @@ def top_in_degree_nodes(edges: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names ``(node, id)`` of all nodes, and ``edges`` with numbers for node ids.
+
+    Numbers are compared, sorted and sent far faster than strings.  They are in the order of the
+    ids, so the smallest number belongs to the smallest id.  :func:`named` turns them back.
+    """
+    nodes = saved(node_set(edges))
+    names = saved(nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("id")))
+    for end in ("src", "dst"):
+        edges = edges.join(names.select(F.col("node").alias(end), F.col("id").alias(f"_{end}")), end)
+    return names, saved(edges.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+
+
+def named(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the numbers in ``columns`` replaced by the node ids they stand for."""
+    order = rows.columns
+    for c in columns:
+        rows = rows.join(names.select(F.col("id").alias(c), F.col("node").alias("_name")), c).drop(c).withColumnRenamed("_name", c)
+    return rows.select(*order)
+
+
 def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Every node with the smallest id of its weakly connected component.
+    """Every node with the smallest id of its weakly connected component."""
+    if isinstance(edges.schema["src"].dataType, StringType):
+        names, edges = numbered(edges)
+        return named(weak_components(edges, max_rounds), names, "node", "component")
+    roots = component_roots(undirected_links(edges), max_rounds).withColumnRenamed("id", "node")
+    return node_set(edges).join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+
+
+def component_roots(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(id, root)`` for every node of ``links`` ``(u, v)``, ``u < v``, that is not the smallest
+    of its weakly connected component; ``root`` is the smallest.
 
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014)
-    until the link set stops changing; it then is a star around each component's
-    smallest node.  Rounds grow with the logarithm of the component size, not its
-    diameter.
+    until the links are a star around each component's smallest node.  Rounds grow
+    with the logarithm of the component size, not its diameter.
     """
-    links = materialise(undirected_links(edges))
+    links = saved(links)
     for _ in range(max_rounds):
-        after = materialise(_small_star(_large_star(links)))
-        unchanged = (after.join(links, ["u", "v"], "left_anti").isEmpty()
-                     and links.join(after, ["u", "v"], "left_anti").isEmpty())
-        links = after
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds; raise max_rounds")
-    roots = (_both_ways(links).groupBy(F.col("x").alias("node"))
-             .agg(F.min("y").alias("_m")))
-    return (node_set(edges).join(roots, "node", "left")
-            .select("node", F.least(F.col("node"), F.coalesce("_m", F.col("node"))).alias("component")))
+        # In a star every node but the centre has one link, which leads to the centre.
+        ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("x"), F.lit(0).alias("up")),
+                                              F.struct(F.col("v").alias("x"), F.lit(1).alias("up")))).alias("e"))
+        odd = ends.groupBy("e.x").agg(F.sum("e.up").alias("up"), F.count(F.lit(1)).alias("n")).where("up > 0 AND n > 1")
+        if odd.isEmpty():
+            return links.select(F.col("v").alias("id"), F.col("u").alias("root"))
+        links = saved(_small_star(_large_star(links)))
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds; raise max_rounds")
 
 
 def _normalise(pairs: DataFrame) -> DataFrame:
@@ -348,10 +375,11 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    below = _both_ways(links).where(F.col("y") < F.col("x"))
-    low = below.groupBy("x").agg(F.min("y").alias("m"))
-    spokes = below.join(low, "x").select(F.col("y").alias("a"), F.col("m").alias("b"))
-    centre = low.select(F.col("x").alias("a"), F.col("m").alias("b"))
+    """Every node's smaller neighbours, and the node itself, linked to the smallest of them.
+    In ``(u, v)`` with ``u < v`` the smaller neighbours of ``v`` are its ``u``."""
+    low = links.groupBy("v").agg(F.min("u").alias("m"))
+    spokes = links.join(low, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
+    centre = low.select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _normalise(spokes.union(centre))
 
 

@@ -157,3 +157,11 @@ def test_hops_past_a_hub_whose_links_are_spread(spark):
     edges = [(f"{i}", "hub") for i in range(40)] + [("hub", "target"), ("far", "7"), ("target", "off")]
     got = ops.hops_to_target(spark.createDataFrame(edges, "src string, dst string"), "target", stride=2, hub=6).collect()
     assert {r["node"]: r["hops"] for r in got} == {"target": 0, "hub": 1, "far": 3, **{f"{i}": 2 for i in range(40)}}
+
+
+def test_numbers_are_in_the_order_of_node_ids(spark):
+    edges = spark.createDataFrame([("b", "a"), ("10", "9"), ("é", "Z"), ("Z", "Z"), ("b", "a")], "src STRING, dst STRING")
+    names, links = ops.numbered(edges)
+    assert [r["node"] for r in names.orderBy("id").collect()] == ["10", "9", "Z", "a", "b", "é"]
+    assert dict(links.dtypes) == {"src": "bigint", "dst": "bigint"}
+    assert sorted(map(tuple, ops.named(links, names, "src", "dst").collect())) == sorted(map(tuple, edges.collect()))
