@@ -1,7 +1,7 @@
 """Text statistics over a DataFrame of lines.
 
 Every operator takes a DataFrame with a string column of lines (``line`` by default)
-and returns a DataFrame; none of them runs an action.  Counting is a
+and returns a DataFrame.  Counting is a
 ``groupBy().agg(count)``, so Spark combines counts inside each task before the
 shuffle and a very frequent word never reaches one reducer as more than one row
 per task.  Rankings use ``orderBy().limit(k)``, which Spark plans as a per-task
@@ -10,6 +10,7 @@ top-k followed by a merge of at most k rows per task, never a global sort.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -23,6 +24,20 @@ def _keys(keys: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
+def in_parts(df: DataFrame, col: str = "line", size: int = 32_000_000) -> DataFrame:
+    """``df``, dealt out if need be so that each task gets about ``size`` bytes of text, however large the table.
+
+    Where most keys are rare, such as pairs of words, a task that counts them holds nearly
+    everything it reads, so this bounds its memory.  Neighbouring lines stay together, as they
+    often share a file.  One pass over the text finds how much each task would get.
+    """
+    sizes = [r[0] or 0 for r in df.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(col)).alias("size")).select("size").collect()]
+    if max(sizes, default=0) <= size:
+        return df
+    block = F.shiftright(F.monotonically_increasing_id(), 6)
+    return df.withColumn("_block", block).repartition(math.ceil(sum(sizes) / size), "_block").drop("_block")
+
+
 def tokens(df: DataFrame, col: str = "line", keys: Sequence[str] = ()) -> DataFrame:
     """One row per word occurrence: ``(*keys, word)``."""
     return df.select(*_keys(keys), F.explode(word_array(F.col(col))).alias("word"))
@@ -114,7 +129,7 @@ def top_k_ngrams(df: DataFrame, k: int = 10, n: int = 2, col: str = "line") -> D
 def word_counts_by_file(df: DataFrame, col: str = "line",
                         file_col: str = "file_path") -> DataFrame:
     """Occurrences of each word in each file: ``(file_path, word, freq)``."""
-    return (tokens(df, col, [file_col]).groupBy(file_col, "word")
+    return (tokens(in_parts(df.select(file_col, col), col), col, [file_col]).groupBy(file_col, "word")
             .agg(F.count(F.lit(1)).alias("freq")))
 
 

@@ -1,6 +1,7 @@
 """Corpus queries against their reference SQL on the sf0.01 tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
 from quarry.plans import text as plans
@@ -45,3 +46,12 @@ def test_lines_are_counted_without_a_shuffle(spark):
     counts = ops.line_term_counts(lines)
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 2), (1, "b", 3), (4, "x", 1)]
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_get_a_bounded_share_of_the_text(spark):
+    lines = spark.range(5000, numPartitions=1).selectExpr("concat('f', id div 50) AS file_path", "if(id % 7 = 0, null, concat('word', id)) AS line")
+    parts = ops.in_parts(lines, size=4000)
+    sizes = parts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("line")).alias("n")).collect()
+    assert len(sizes) > 5 and max(r["n"] or 0 for r in sizes) < 16_000
+    assert parts.exceptAll(lines).isEmpty() and lines.exceptAll(parts).isEmpty()
+    assert ops.in_parts(lines) is lines and ops.in_parts(lines.limit(0)).count() == 0
