@@ -97,7 +97,7 @@ def word_length_counts(df: DataFrame, col: str = "line") -> DataFrame:
 
 def ngram_counts(df: DataFrame, col: str = "line", n: int = 2) -> DataFrame:
     """Occurrences of each n-gram: ``(ngram, freq)``."""
-    return ngrams(df, col, n).groupBy("ngram").agg(F.count(F.lit(1)).alias("freq"))
+    return ngrams(in_parts(df.select(col), col), col, n).groupBy("ngram").agg(F.count(F.lit(1)).alias("freq"))
 
 
 def rank_top_k(counts: DataFrame, key: str, k: int, freq: str = "freq") -> DataFrame:
