@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.functions.text import line_ngram_array, utf16_length, word_array
 from quarry.functions.time import utc_day
-from quarry.operators.joins import side_by_side
+from quarry.operators.iterate import saved
+from quarry.operators.joins import join_spread, side_by_side
 
 
 def _keys(keys: Sequence[str]) -> list[Column]:
@@ -149,14 +150,14 @@ def tf_idf_by_file(df: DataFrame, col: str = "line", file_col: str = "file_path"
     """``(file_path, word, freq, n_files, tf_idf)``: each word's count in each file,
     the files holding it, and ``freq * ln(files / n_files)`` over all files of ``df``.
 
-    The per-file counts meet the per-word file counts in a join on the word, which
-    adaptive execution splits when one word sits in most files; the number of
-    files is a scalar subquery, so nothing passes through the driver.
+    The per-file counts are made once and stored.  They meet the per-word file counts
+    in a join on the word that leaves the rows of words found in many files where they
+    are; the number of files is a scalar subquery, so nothing passes through the driver.
     """
-    per_file = word_counts_by_file(df, col, file_col)
-    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    per_file = saved(word_counts_by_file(df, col, file_col))
+    spread = saved(per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.count(F.lit(1)).alias("n_rows")))
     n_files = df.select(F.count_distinct(F.col(file_col)).cast("double").alias("n")).scalar()
-    return (per_file.join(spread, "word")
+    return (join_spread(per_file, spread, "word", "n_rows")
             .select(file_col, "word", "freq", "n_files",
                     (F.col("freq") * F.log(n_files / F.col("n_files"))).alias("tf_idf")))
 

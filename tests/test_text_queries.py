@@ -55,3 +55,10 @@ def test_tasks_get_a_bounded_share_of_the_text(spark):
     assert len(sizes) > 5 and max(r["n"] or 0 for r in sizes) < 16_000
     assert parts.exceptAll(lines).isEmpty() and lines.exceptAll(parts).isEmpty()
     assert ops.in_parts(lines) is lines and ops.in_parts(lines.limit(0)).count() == 0
+
+
+def test_tf_idf_splits_the_lines_once(spark):
+    lines = spark.createDataFrame([("f", "a b a"), ("g", "a"), ("h", None)], "file_path STRING, line STRING")
+    found = ops.tf_idf_by_file(lines)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["file_path"], r["word"], r["freq"], r["n_files"]) for r in found.collect()} == {("f", "a", 2, 2), ("f", "b", 1, 1), ("g", "a", 1, 2)}
