@@ -8,11 +8,12 @@ from quarry.functions.text import word_array
 from quarry.functions.time import utc_day
 from quarry.operators.iterate import saved
 from quarry.operators.joins import join_spread
+from quarry.operators.text import in_parts
 
 
 def pair_counts(lines: DataFrame, col: str = "line") -> DataFrame:
     """``(left_word, right_word, freq)`` for words that follow each other in a line."""
-    words = lines.select(word_array(F.col(col)).alias("w")).where(F.size("w") > 1)
+    words = in_parts(lines.select(col), col).select(word_array(F.col(col)).alias("w")).where(F.size("w") > 1)
     rest = F.size("w") - 1
     pair = F.explode(F.arrays_zip(F.slice("w", 1, rest).alias("l"), F.slice("w", 2, rest).alias("r"))).alias("p")
     return (words.select(pair).groupBy(F.col("p.l").alias("left_word"), F.col("p.r").alias("right_word"))
@@ -55,9 +56,10 @@ def next_words(lines: DataFrame, k: int = 3, col: str = "line", discount: float
     n_pairs = pairs.count()
     versatile = pairs.groupBy("right_word").count().orderBy(F.desc("count"), "right_word").limit(k).collect()
     usual = F.array(*[F.lit(r["right_word"]) for r in versatile]).cast("array<string>")
-    unseen = pairs.select("left_word").distinct().select("left_word", F.explode(usual).alias("right_word"),
-                                                         F.lit(0).cast("bigint").alias("freq"))
-    pairs = saved(pairs.union(unseen).groupBy("left_word", "right_word").agg(F.sum("freq").alias("freq")))
+    both = ["left_word", "right_word"]
+    unseen = (pairs.select("left_word").distinct().select("left_word", F.explode(usual).alias("right_word"))
+              .join(pairs.where(F.array_contains(usual, F.col("right_word"))).select(both), both, "left_anti"))
+    pairs = pairs.union(saved(unseen.withColumn("freq", F.lit(0).cast("bigint"))))
     seen = F.count_if(F.col("freq") > 0)
     left = saved(pairs.groupBy("left_word").agg(F.sum("freq").alias("_total"), seen.alias("_rights"), F.count(F.lit(1)).alias("n_rows")))
     right = saved(pairs.groupBy("right_word").agg(seen.alias("_lefts"), F.count(F.lit(1)).alias("n_rows")))

@@ -38,6 +38,12 @@ def test_next_words_match_all_pairs_of_words(spark):
     assert word_stats.next_words(lines.limit(0)).collect() == []
 
 
+def test_next_words_count_the_pairs_once(spark):
+    lines = spark.createDataFrame([("a b a c",), ("b a",)], "line string")
+    plan = word_stats.next_words(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_weeks_without_a_week_before_have_no_trends(spark):
     day = lambda d: datetime.datetime(2026, 1, d, 12, tzinfo=datetime.timezone.utc)
     # Mondays: 5, 12, 19 and 26 January; nothing was written in the week of the 19th.
