@@ -29,17 +29,22 @@ def collocations(lines: DataFrame, col: str = "line", min_score: float = 10.83)
     chance, by the log-likelihood ratio of their two-by-two table.
 
     10.83 is exceeded by chance once in a thousand pairs.  A null line has no words.
+
+    With the left word's total known, a pair scores highest if its right word stands nowhere else.
+    Pairs that fail even so are dropped before they are sent to meet their right word's total.
     """
     pairs = saved(pair_counts(lines, col))
     total = pairs.agg(F.coalesce(F.sum("freq"), F.lit(0))).first()[0]
-    for side in ("left", "right"):
-        sums = saved(pairs.groupBy(f"{side}_word").agg(F.sum("freq").alias(f"_{side}"), F.count(F.lit(1)).alias("n_rows")))
-        pairs = join_spread(pairs, sums, f"{side}_word", "n_rows")
+    left, right = (saved(pairs.groupBy(f"{side}_word").agg(F.sum("freq").alias(f"_{side}"), F.count(F.lit(1)).alias("n_rows")))
+                   for side in ("left", "right"))
     # As doubles: products of two counts can exceed 64 bits.
     k, a, b, n = F.col("freq").cast("double"), F.col("_left").cast("double"), F.col("_right").cast("double"), F.lit(float(total))
-    score = 2 * (_evidence(k, a * b / n) + _evidence(a - k, a * (n - b) / n) + _evidence(b - k, (n - a) * b / n)
-                 + _evidence(n - a - b + k, (n - a) * (n - b) / n))
-    return (pairs.where(k > a * b / n).select("left_word", "right_word", "freq", score.alias("score"))
+    score = lambda b: 2 * (_evidence(k, a * b / n) + _evidence(a - k, a * (n - b) / n) + _evidence(b - k, (n - a) * b / n)
+                           + _evidence(n - a - b + k, (n - a) * (n - b) / n))
+    # The margin is for rounding.
+    pairs = saved(join_spread(pairs, left, "left_word", "n_rows").where(score(k) >= min_score - 0.01))
+    pairs = join_spread(pairs, right, "right_word", "n_rows")
+    return (pairs.where(k > a * b / n).select("left_word", "right_word", "freq", score(b).alias("score"))
             .where(F.col("score") >= min_score))
 
 

@@ -38,6 +38,15 @@ def test_next_words_match_all_pairs_of_words(spark):
     assert word_stats.next_words(lines.limit(0)).collect() == []
 
 
+def test_phrases_above_any_score_are_the_same_as_among_all(spark):
+    texts = ["new york is big", "the new york times", "the cat is in new york", "the dog is in the house", "the big house is new"] * 3
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    every = [tuple(r) for r in word_stats.collocations(lines, min_score=-1.0).collect()]
+    for least in sorted({r[3] for r in every}):
+        got = word_stats.collocations(lines, min_score=least - 1e-9).collect()
+        assert sorted(tuple(r)[:3] for r in got) == sorted(r[:3] for r in every if r[3] >= least - 1e-9)
+
+
 def test_next_words_count_the_pairs_once(spark):
     lines = spark.createDataFrame([("a b a c",), ("b a",)], "line string")
     plan = word_stats.next_words(lines)._jdf.queryExecution().optimizedPlan().toString()
