@@ -25,7 +25,7 @@ def _keys(keys: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
-def in_parts(df: DataFrame, col: str = "line", size: int = 32_000_000) -> DataFrame:
+def in_parts(df: DataFrame, col: str = "line", size: int = 8_000_000) -> DataFrame:
     """``df``, dealt out if need be so that each task gets about ``size`` bytes of text, however large the table.
 
     Where most keys are rare, such as pairs of words, a task that counts them holds nearly

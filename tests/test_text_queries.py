@@ -57,6 +57,11 @@ def test_tasks_get_a_bounded_share_of_the_text(spark):
     assert ops.in_parts(lines) is lines and ops.in_parts(lines.limit(0)).count() == 0
 
 
+def test_ten_megabytes_of_text_are_too_much_for_one_task(spark):
+    lines = spark.range(200, numPartitions=1).select(F.repeat(F.lit("word "), 10_000).alias("line"))
+    assert ops.in_parts(lines).rdd.getNumPartitions() == 2
+
+
 def test_tf_idf_splits_the_lines_once(spark):
     lines = spark.createDataFrame([("f", "a b a"), ("g", "a"), ("h", None)], "file_path STRING, line STRING")
     found = ops.tf_idf_by_file(lines)
