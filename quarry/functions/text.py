@@ -28,7 +28,7 @@ def word_array(line: Column) -> Column:
 
 def ngram_field_array(line: Column) -> Column:
     """Array of the space-separated fields of ``line``; null for a null line."""
-    no_cr = F.regexp_replace(line, r"\r\z", "")
+    no_cr = F.when(F.endswith(line, F.lit("\r")), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
     trimmed = F.rtrim(no_cr)
     return (F.when(no_cr == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))

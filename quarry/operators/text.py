@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quarry.functions.text import line_ngram_array, utf16_length, word_array
+from quarry.functions.text import line_ngram_array, ngram_field_array, utf16_length, word_array
 from quarry.functions.time import utc_day
 from quarry.operators.iterate import saved
 from quarry.operators.joins import join_spread, side_by_side
@@ -52,8 +52,16 @@ def positioned_tokens(df: DataFrame, col: str = "line",
 
 def ngrams(df: DataFrame, col: str = "line", n: int = 2,
            keys: Sequence[str] = ()) -> DataFrame:
-    """One row per n-gram occurrence within a line: ``(*keys, ngram)``."""
-    return df.select(*_keys(keys), F.explode(line_ngram_array(F.col(col), n)).alias("ngram"))
+    """One row per n-gram occurrence within a line: ``(*keys, ngram)``.
+
+    The line is split once and its fields are put together after the explode, which is much
+    faster than matching each n-gram as :func:`line_ngram_array` does.
+    """
+    fields = df.select(*_keys(keys), ngram_field_array(F.col(col)).alias("_fields"))
+    length = F.greatest(F.size("_fields") - (n - 1), F.lit(0))
+    shifted = F.arrays_zip(*[F.slice("_fields", i + 1, length).alias(f"f{i}") for i in range(n)])
+    return (fields.select(*_keys(keys), F.explode(shifted).alias("_ngram"))
+            .select(*_keys(keys), F.concat_ws(" ", *[F.col(f"_ngram.f{i}") for i in range(n)]).alias("ngram")))
 
 
 def positioned_ngrams(df: DataFrame, col: str = "line", n: int = 2,

@@ -62,6 +62,15 @@ def test_ten_megabytes_of_text_are_too_much_for_one_task(spark):
     assert ops.in_parts(lines).rdd.getNumPartitions() == 2
 
 
+@pytest.mark.parametrize("n", [1, 2, 3])
+def test_ngrams_are_cut_from_fields_split_once(spark, n):
+    rows = ["a b c", " a  b", "", "   ", None, "a", "a\tb c\r", "\r", "x y \r\r", "b c d  "]
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate(rows)], "line_id INT, line STRING")
+    found = ops.ngrams(lines, n=n, keys=["line_id"])
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, ops.positioned_ngrams(lines, n=n).select("line_id", "ngram").collect()))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tf_idf_splits_the_lines_once(spark):
     lines = spark.createDataFrame([("f", "a b a"), ("g", "a"), ("h", None)], "file_path STRING, line STRING")
     found = ops.tf_idf_by_file(lines)
