@@ -336,10 +336,51 @@ def named(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
 def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Every node with the smallest id of its weakly connected component."""
     if isinstance(edges.schema["src"].dataType, StringType):
-        names, edges = numbered(edges)
-        return named(weak_components(edges, max_rounds), names, "node", "component")
-    roots = component_roots(undirected_links(edges), max_rounds).withColumnRenamed("id", "node")
-    return node_set(edges).join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+        names, _, labels = _numbered_components(edges, max_rounds)
+        return named(labels, names, "node", "component")
+    # Edges that already come as numbers, as between duplicates, are few: merging would cost more than it saves.
+    return _labels(node_set(edges), edges, max_rounds, merges=0)
+
+
+def _numbered_components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What :func:`numbered` gives, and ``(node, component)`` in the same numbers."""
+    names, edges = numbered(edges)
+    return names, edges, saved(_labels(names.select(F.col("id").alias("node")), edges, max_rounds))
+
+
+def _labels(nodes: DataFrame, edges: DataFrame, max_rounds: int, merges: int = 3) -> DataFrame:
+    """``nodes`` with the smallest node of each one's component.
+
+    Neighbours are merged ``merges`` times before the components are searched, so that the many
+    rounds of the search only see the small graph that is left.
+    """
+    links, merged = undirected_links(edges), []
+    for _ in range(merges):
+        links = saved(links)
+        groups = saved(_neighbour_groups(links))
+        merged.append(groups)
+        for end in ("u", "v"):
+            links = links.join(groups.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("group", end)
+        links = _normalise(links.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    roots = component_roots(links, max_rounds)
+    for groups in reversed(merged):
+        roots = (groups.join(roots.withColumnRenamed("id", "group"), "group", "left")
+                 .select("id", F.coalesce("root", "group").alias("root")))
+    return (nodes.join(roots.withColumnRenamed("id", "node"), "node", "left")
+            .select("node", F.coalesce("root", "node").alias("component")))
+
+
+def _neighbour_groups(links: DataFrame) -> DataFrame:
+    """``(id, group)``: every node of ``links`` with the smallest node of its group.
+
+    A node picks whichever of itself and its neighbours has the smallest hash, and those with the
+    same pick are a group.  Picking by the ids themselves would hardly merge anything where
+    they run along the roads.
+    """
+    best = F.min_by("y", F.xxhash64("y"))
+    picks = saved(_both_ways(links).groupBy("x").agg(best.alias("y"))
+                  .select(F.col("x").alias("id"), F.when(F.xxhash64("x") < F.xxhash64("y"), F.col("x")).otherwise(F.col("y")).alias("pick")))
+    return picks.join(picks.groupBy("pick").agg(F.min("id").alias("group")), "pick").select("id", "group")
 
 
 def component_roots(links: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -385,16 +426,21 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def component_sizes(edges: DataFrame) -> DataFrame:
     """Per weak component: smallest id, nodes and edge rows, largest first."""
-    labels = materialise(weak_components(edges))
-    nodes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_nodes"))
-    edge_rows = (edges.join(labels.select(F.col("node").alias("src"), "component"), "src")
-                 .groupBy("component").agg(F.count(F.lit(1)).alias("n_edges")))
-    return (nodes.join(edge_rows, "component", "left")
-            .select("component", "n_nodes",
-                    F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("n_edges"))
+    names, edges, labels = _numbered_components(edges)
+    return (named(_per_component(labels, n_edges=edges.select(F.col("src").alias("node"))), names, "component")
             .orderBy(F.desc("n_nodes"), F.asc("component")))
 
 
+def _per_component(labels: DataFrame, **parts: DataFrame) -> DataFrame:
+    """``(component, n_nodes, *parts)``: each component's nodes, and its rows ``(node)`` in each part."""
+    out = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_nodes"))
+    for name, rows in parts.items():
+        # Added up by node first, so that the rows of a hub don't meet in one task.
+        rows = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+        out = out.join(rows.join(labels, "node").groupBy("component").agg(F.sum("n").alias(name)), "component", "left")
+    return out.select("component", "n_nodes", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in parts])
+
+
 def component_stats(edges: DataFrame) -> DataFrame:
     """Per weak component: nodes, edge rows, dead ends, dead-end ratio and undirected
     triangles, largest component first.

@@ -165,3 +165,12 @@ def test_numbers_are_in_the_order_of_node_ids(spark):
     assert [r["node"] for r in names.orderBy("id").collect()] == ["10", "9", "Z", "a", "b", "é"]
     assert dict(links.dtypes) == {"src": "bigint", "dst": "bigint"}
     assert sorted(map(tuple, ops.named(links, names, "src", "dst").collect())) == sorted(map(tuple, edges.collect()))
+
+
+def test_merging_neighbours_shrinks_a_road_with_ids_in_order(spark):
+    links = spark.range(999).selectExpr("id AS u", "id + 1 AS v")
+    groups = {r["id"]: r["group"] for r in ops._neighbour_groups(links).collect()}
+    assert len(groups) == 1000 and len(set(groups.values())) < 800
+    assert all(group <= node and abs(group - node) <= 2 for node, group in groups.items())
+    edges = links.selectExpr("lpad(v, 4, '0') AS src", "lpad(u, 4, '0') AS dst").where("src != '0500'")
+    assert sorted(map(tuple, ops.component_sizes(edges).collect())) == [("0000", 500, 499), ("0500", 500, 499)]
