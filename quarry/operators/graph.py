@@ -449,21 +449,11 @@ def component_stats(edges: DataFrame) -> DataFrame:
     end, a triangle's first node) and aggregated map-side, so a giant component
     reaches its reducer as one partial row per task.
     """
-    labels = materialise(weak_components(edges))
-
-    def per_component(df: DataFrame, key: str, name: str) -> DataFrame:
-        tagged = df.join(labels.select(F.col("node").alias(key), "component"), key)
-        return tagged.groupBy("component").agg(F.count(F.lit(1)).alias(name))
-
-    nodes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_nodes"))
-    parts = [per_component(edges.select("src"), "src", "n_edges"),
-             per_component(dead_ends(edges), "node", "n_dead_ends"),
-             per_component(list_triangles(undirected_links(edges)).select("s"), "s", "n_triangles")]
-    out = nodes
-    for part in parts:
-        out = out.join(part, "component", "left")
-    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_edges", "n_dead_ends", "n_triangles")]
-    return (out.select("component", F.col("n_nodes").cast("bigint").alias("n_nodes"), *counts)
+    names, edges, labels = _numbered_components(edges)
+    triangles = list_triangles(saved(undirected_links(edges)))
+    counts = _per_component(labels, n_edges=edges.select(F.col("src").alias("node")), n_dead_ends=dead_ends(edges),
+                            n_triangles=triangles.select(F.col("s").alias("node")))
+    return (named(counts, names, "component")
             .select("component", "n_nodes", "n_edges", "n_dead_ends",
                     _ratio("n_dead_ends", "n_nodes").alias("dead_end_ratio"), "n_triangles")
             .orderBy(F.desc("n_nodes"), F.asc("component")))

@@ -174,3 +174,13 @@ def test_merging_neighbours_shrinks_a_road_with_ids_in_order(spark):
     assert all(group <= node and abs(group - node) <= 2 for node, group in groups.items())
     edges = links.selectExpr("lpad(v, 4, '0') AS src", "lpad(u, 4, '0') AS dst").where("src != '0500'")
     assert sorted(map(tuple, ops.component_sizes(edges).collect())) == [("0000", 500, 499), ("0500", 500, 499)]
+
+
+def test_component_stats_are_counted_by_node_numbers(spark, monkeypatch):
+    seen = []
+    triangles = ops.list_triangles
+    monkeypatch.setattr(ops, "list_triangles", lambda links: seen.append(dict(links.dtypes)) or triangles(links))
+    edges = [("b", "a"), ("a", "c"), ("c", "b"), ("c", "b"), ("c", "d"), ("x", "x"), ("9", "10")]
+    got = ops.component_stats(spark.createDataFrame(edges, "src STRING, dst STRING")).collect()
+    assert list(map(tuple, got)) == [("a", 4, 5, 1, 0.25, 1), ("10", 2, 1, 1, 0.5, 0), ("x", 1, 1, 0, 0.0, 0)]
+    assert seen == [{"u": "bigint", "v": "bigint"}]
