@@ -58,6 +58,7 @@ def _update_sink(output_dir: str):
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TRACK_ROWS_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def _run(counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, name: str,
@@ -67,20 +68,24 @@ def _run(counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now:
     The running counts of every word (and window) are state; RocksDB keeps it off
     the JVM heap and spills to local disk, backed up to the checkpoint.  The
     provider is recorded in the checkpoint at the first batch and a restarted
-    query keeps the recorded one; the session's own setting is restored here.
+    query keeps the recorded one; the session's own settings are restored here.
+    The store does not keep count of its rows, as that looks up every key once more
+    when it is written.
     """
     spark = counts.sparkSession
     writer = (counts.writeStream.queryName(name).outputMode("update")
               .foreachBatch(_update_sink(output_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    previous = spark.conf.get(STATE_STORE_KEY)
-    if state_store:
-        spark.conf.set(STATE_STORE_KEY, state_store)
+    settings = {TRACK_ROWS_KEY: "false", **({STATE_STORE_KEY: state_store} if state_store else {})}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.start()
     finally:
-        spark.conf.set(STATE_STORE_KEY, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if available_now:
         query.awaitTermination()
     return query

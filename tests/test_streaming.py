@@ -101,3 +101,14 @@ def test_snapshots_keep_the_current_table(spark):
     assert _counts(got) == _counts(ops.word_count(_lines(spark, FIRST + SECOND)))
     wc.compact_updates(spark, f"{base}/out", ["word"])
     assert _counts(wc.latest_rows(spark, f"{base}/out", ["word"])) == _counts(got)
+
+
+def test_state_is_written_without_counting_its_rows(spark):
+    base = scratch_path(spark, "stream-state")
+    _lines(spark, FIRST).coalesce(1).write.parquet(f"{base}/in/part-1")
+    before = spark.conf.get(wc.TRACK_ROWS_KEY, None)
+    counts = wc.windowed_word_count(wc.read_line_stream(spark, f"{base}/in/*"))
+    query = wc._run(counts, f"{base}/out", f"{base}/checkpoint", True, "state_rows")
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsUpdated"] == 3 and state["numRowsTotal"] <= 0
+    assert spark.conf.get(wc.TRACK_ROWS_KEY, None) == before
