next_word_job: drop pairs that cannot rank before joining

Symptom: The query read its table of word pairs ten times, and sorted and joined every pair to keep three for each word.
Evidence: On 1.9 million lines it read 123.6 million rows, and what follows the counting of pairs took twice the CPU time of the counting. The join with the left words was planned inside the one with the right words, so it ran twice.
Fix: Each word's totals and its k-th highest pair count are found first. A pair that could not rank even with the most versatile right word is dropped after the first join, and the rest is stored. Pairs never seen come from the totals instead of another join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1937 -> 1120 s, shuffle 10.33 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 472 -> 269 MB; at 6 GB of input CPU 7583 -> 4985 s, shuffle 54.77 -> 39.11 GB, spill 0.00 -> 0.00 GB, read 40.24 -> 27.54 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 539 -> 302 MB; with hot keys, at 1 GB of input CPU 1743 -> 1132 s, shuffle 10.33 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.65 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 472 -> 269 MB.

@@ -56,22 +56,34 @@ def next_words(lines: DataFrame, k: int = 3, col: str = "line", discount: float
     many different words each next word follows (Kneser and Ney's smoothing).  So a word never seen
     after ``word`` can rank too, but only one of the ``k`` that follow the most different words:
     no others are added to the pairs.
+
+    Most pairs are rare ones of a word that has ``k`` far more frequent ones.  Those that could not
+    rank even if their right word were the most versatile of all are dropped before they are sent
+    to meet their right word's count.
     """
     pairs = saved(pair_counts(lines, col))
-    n_pairs = pairs.count()
-    versatile = pairs.groupBy("right_word").count().orderBy(F.desc("count"), "right_word").limit(k).collect()
-    usual = F.array(*[F.lit(r["right_word"]) for r in versatile]).cast("array<string>")
-    both = ["left_word", "right_word"]
-    unseen = (pairs.select("left_word").distinct().select("left_word", F.explode(usual).alias("right_word"))
-              .join(pairs.where(F.array_contains(usual, F.col("right_word"))).select(both), both, "left_anti"))
-    pairs = pairs.union(saved(unseen.withColumn("freq", F.lit(0).cast("bigint"))))
-    seen = F.count_if(F.col("freq") > 0)
-    left = saved(pairs.groupBy("left_word").agg(F.sum("freq").alias("_total"), seen.alias("_rights"), F.count(F.lit(1)).alias("n_rows")))
-    right = saved(pairs.groupBy("right_word").agg(seen.alias("_lefts"), F.count(F.lit(1)).alias("n_rows")))
-    pairs = join_spread(join_spread(pairs, left, "left_word", "n_rows"), right, "right_word", "n_rows")
+    n_rows = F.count(F.lit(1)).alias("n_rows")
+    right = saved(pairs.groupBy("right_word").agg(F.count(F.lit(1)).alias("_lefts"), n_rows))
+    n_pairs = F.lit(float(right.agg(F.sum("_lefts")).first()[0] or 1))
+    versatile = right.orderBy(F.desc("_lefts"), "right_word").limit(k).collect()
+    unseen = F.array(*[F.when(~F.max(F.col("right_word") == r["right_word"]), F.struct(F.lit(r["right_word"]), F.lit(r["_lefts"])))
+                       for r in versatile]).cast("array<struct<right_word:string,_lefts:bigint>>")
+    # The count of each word's k-th most frequent pair, unless it is 1: no pair has less.
+    by_freq = Window.partitionBy("left_word").orderBy(F.desc("freq"))
+    kth = (pairs.where("freq > 1").select("left_word", F.col("freq").alias("_kth"), F.row_number().over(by_freq).alias("place"))
+           .where(F.col("place") == k).drop("place"))
+    left = saved(pairs.groupBy("left_word").agg(F.sum("freq").alias("_total"), F.count(F.lit(1)).alias("_rights"), n_rows, unseen.alias("_unseen"))
+                 .join(kth, "left_word", "left"))
     d = F.lit(float(discount))
-    chance = (F.greatest(F.col("freq") - d, F.lit(0.0)) / F.col("_total")
-              + d * F.col("_rights") / F.col("_total") * F.col("_lefts") / F.lit(float(n_pairs or 1)))
+    kept = lambda freq: F.greatest(freq - d, F.lit(0.0))
+    most = F.lit(versatile[0]["_lefts"] if versatile else 0)
+    # The margin is for rounding.
+    may_rank = F.col("_kth").isNull() | (kept(F.col("freq")) + d * F.col("_rights") * most / n_pairs >= kept(F.col("_kth")) - 0.01)
+    columns = ["left_word", "right_word", "freq", "_total", "_rights"]
+    pairs = saved(join_spread(pairs, left, "left_word", "n_rows").where(may_rank).select(columns))
+    unseen = left.select("left_word", "_total", "_rights", F.lit(0).cast("bigint").alias("freq"), F.inline("_unseen")).where("right_word IS NOT NULL")
+    pairs = join_spread(pairs, right, "right_word", "n_rows").unionByName(unseen)
+    chance = kept(F.col("freq")) / F.col("_total") + d * F.col("_rights") / F.col("_total") * F.col("_lefts") / n_pairs
     best = Window.partitionBy("word").orderBy(F.desc("probability"), "next_word")
     return (pairs.select(F.col("left_word").alias("word"), F.col("right_word").alias("next_word"), chance.alias("probability"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -53,6 +53,15 @@ def test_next_words_count_the_pairs_once(spark):
     assert "Aggregate" not in plan
 
 
+def test_next_words_leave_out_pairs_that_cannot_rank(spark):
+    texts = ["a b a c a d"] * 9 + ["a rare", "a b rare", None, ""]
+    found = word_stats.next_words(spark.createDataFrame([(t,) for t in texts], "line string"))
+    tables = [spark.read.parquet(file) for file in found.inputFiles()]
+    pairs = {(r.left_word, r.right_word) for t in tables if "freq" in t.columns for r in t.collect()}
+    assert pairs == {("a", "b"), ("a", "c"), ("a", "d"), ("b", "a"), ("b", "rare"), ("c", "a")}
+    assert [r.next_word for r in found.where("word = 'a'").orderBy("rank").collect()] == ["b", "c", "d"]
+
+
 def test_weeks_without_a_week_before_have_no_trends(spark):
     day = lambda d: datetime.datetime(2026, 1, d, 12, tzinfo=datetime.timezone.utc)
     # Mondays: 5, 12, 19 and 26 January; nothing was written in the week of the 19th.
