@@ -40,7 +40,7 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
                         for i, df in enumerate(frames) for c in df.columns])
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, weight: str, hot: int = 1000) -> DataFrame:
+def join_spread(rows: DataFrame, table: DataFrame, key: str, weight: str, hot: int = 10_000) -> DataFrame:
     """``rows`` joined by ``key`` with ``table``, which has one row for each key.
 
     The ``hot`` keys with the largest ``weight``, their number of rows, are broadcast, so their

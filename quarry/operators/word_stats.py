@@ -24,25 +24,30 @@ def _evidence(observed: Column, expected: Column) -> Column:
     return F.when(observed == 0, 0.0).otherwise(observed * F.ln(observed / expected))
 
 
-def collocations(lines: DataFrame, col: str = "line", min_score: float = 10.83) -> DataFrame:
+def collocations(lines: DataFrame, col: str = "line", min_score: float = 10.83, frequent: int = 10_000) -> DataFrame:
     """``(left_word, right_word, freq, score)``: pairs that stand together more often than
     chance, by the log-likelihood ratio of their two-by-two table.
 
     10.83 is exceeded by chance once in a thousand pairs.  A null line has no words.
 
-    With the left word's total known, a pair scores highest if its right word stands nowhere else.
-    Pairs that fail even so are dropped before they are sent to meet their right word's total.
+    The totals of the ``frequent`` right words with the most pairs are broadcast.  With its left
+    word's total known too, a pair has its score; with any other right word it scores highest if
+    that word stands nowhere else.  Pairs that fail even so are dropped before they are sent to
+    meet their right word's total.
     """
     pairs = saved(pair_counts(lines, col))
-    total = pairs.agg(F.coalesce(F.sum("freq"), F.lit(0))).first()[0]
     left, right = (saved(pairs.groupBy(f"{side}_word").agg(F.sum("freq").alias(f"_{side}"), F.count(F.lit(1)).alias("n_rows")))
                    for side in ("left", "right"))
+    total = left.agg(F.coalesce(F.sum("_left"), F.lit(0))).first()[0]
     # As doubles: products of two counts can exceed 64 bits.
     k, a, b, n = F.col("freq").cast("double"), F.col("_left").cast("double"), F.col("_right").cast("double"), F.lit(float(total))
     score = lambda b: 2 * (_evidence(k, a * b / n) + _evidence(a - k, a * (n - b) / n) + _evidence(b - k, (n - a) * b / n)
                            + _evidence(n - a - b + k, (n - a) * (n - b) / n))
+    known = right.orderBy(F.desc("n_rows"), "right_word").limit(frequent).drop("n_rows")
+    least = F.coalesce(b, k)
     # The margin is for rounding.
-    pairs = saved(join_spread(pairs, left, "left_word", "n_rows").where(score(k) >= min_score - 0.01))
+    pairs = saved(join_spread(pairs, left, "left_word", "n_rows").join(F.broadcast(known), "right_word", "left")
+                  .where((k > a * least / n) & (score(least) >= min_score - 0.01)).drop("_right"))
     pairs = join_spread(pairs, right, "right_word", "n_rows")
     return (pairs.where(k > a * b / n).select("left_word", "right_word", "freq", score(b).alias("score"))
             .where(F.col("score") >= min_score))

@@ -47,6 +47,21 @@ def test_phrases_above_any_score_are_the_same_as_among_all(spark):
         assert sorted(tuple(r)[:3] for r in got) == sorted(r[:3] for r in every if r[3] >= least - 1e-9)
 
 
+def test_phrases_are_picked_before_the_second_join_if_their_right_word_is_frequent(spark):
+    texts = ["new york is big", "the new york times", "the cat is in new york", "the dog is in the house", None, ""] * 3
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+
+    def stored(found):
+        tables = [spark.read.parquet(file) for file in found.inputFiles()]
+        return {(r.left_word, r.right_word) for t in tables if "freq" in t.columns for r in t.collect()}
+
+    found = word_stats.collocations(lines)
+    phrases = {(r.left_word, r.right_word) for r in found.collect()}
+    assert phrases and stored(found) == phrases
+    unknown = word_stats.collocations(lines, frequent=0)
+    assert stored(unknown) > phrases and sorted(unknown.collect()) == sorted(found.collect())
+
+
 def test_next_words_count_the_pairs_once(spark):
     lines = spark.createDataFrame([("a b a c",), ("b a",)], "line string")
     plan = word_stats.next_words(lines)._jdf.queryExecution().optimizedPlan().toString()
